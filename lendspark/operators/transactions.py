@@ -231,3 +231,13 @@ def transaction_features(tx: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     monthly = monthly_regularity(tx).select("client_id", "mois_actifs", "tx_mois_moyen", "regularite_mensuelle")
     joined = wide.join(monthly, "client_id", "left")
     return joined.select("client_id", *[_zero(F.col(c).cast("double")).alias(c) for c in TRANSACTION_FEATURES])
+
+
+def type_counts(tx: DataFrame, types=TX_TYPES) -> DataFrame:
+    """Rows per client and known type as ``nb_<type>`` columns, zero-filled.
+
+    The pivot values are given, so Spark needs no extra pass to find them.
+    """
+    t = distinct_transactions(tx)
+    p = t.groupBy("client_id").pivot("type_tx", list(types)).agg(F.count(F.lit(1)))
+    return p.select("client_id", *[F.coalesce(F.col(f"`{v}`"), F.lit(0)).alias("nb_" + v.replace(" ", "_")) for v in types])

@@ -16,6 +16,6 @@ tf AS (SELECT score_id, row_number() OVER (PARTITION BY score_id ORDER BY abs(v)
 fl AS (SELECT score_id, list({'feature': feature, 'shap': shap, 'impact': impact} ORDER BY rank) AS shap_factors FROM tf GROUP BY 1)
 SELECT b.score_id, b.client_id, b.model_version, round_even(b.p * 10000.0, 0) / 10000.0 + 0.0 AS proba, b.score,
        b.risk_level, b.risk_emoji, b.decision, b.montant_max_xof, b.duree_max_mois,
-       coalesce(fl.shap_factors, []) AS shap_factors, b.CASE WHEN (proba IS NULL OR isnan(proba) OR proba < 0 OR proba > 1) AND (attributions IS NULL OR len(attributions) <> 39) THEN 'probabilité inutilisable; attributions inutilisables' WHEN (proba IS NULL OR isnan(proba) OR proba < 0 OR proba > 1) THEN 'probabilité inutilisable' WHEN (attributions IS NULL OR len(attributions) <> 39) THEN 'attributions inutilisables' END AS error
+       coalesce(fl.shap_factors, []) AS shap_factors, b.error
 FROM band b LEFT JOIN fl USING (score_id)
 WHERE b.client_id IN (SELECT client_id FROM borrowers)
