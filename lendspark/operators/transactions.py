@@ -241,3 +241,34 @@ def type_counts(tx: DataFrame, types=TX_TYPES) -> DataFrame:
     t = distinct_transactions(tx)
     p = t.groupBy("client_id").pivot("type_tx", list(types)).agg(F.count(F.lit(1)))
     return p.select("client_id", *[F.coalesce(F.col(f"`{v}`"), F.lit(0)).alias("nb_" + v.replace(" ", "_")) for v in types])
+
+
+def daily_activity(tx: DataFrame) -> DataFrame:
+    """Per client and valid day: rows, rows with an amount, and amount sum (partial aggregate)."""
+    t = with_calendar(distinct_transactions(tx)).where(F.col("day").isNotNull())
+    return t.groupBy("client_id", "day").agg(
+        F.count(F.lit(1)).alias("n"), F.count("montant_xof").alias("n_amt"), F.sum("montant_xof").alias("amt"))
+
+
+def activity_snapshots(tx: DataFrame, snapshots: list, windows=WINDOW_DAYS) -> DataFrame:
+    """RFM and trailing-window features as they stood at each snapshot day.
+
+    Only rows dated on or before a snapshot count; features use ``as_of =
+    snapshot + 1``.  Rows are first folded to (client, day) totals; each total
+    is then copied to the snapshots it belongs to (at most ``len(snapshots)``
+    copies, a parameter), and one grouping finishes the job.
+    """
+    daily = daily_activity(tx)
+    snaps = F.array(*[as_date(s) for s in sorted(snapshots)])
+    e = daily.select("*", F.explode(F.filter(snaps, lambda s: s >= F.col("day"))).alias("snapshot"))
+    as_of = F.date_add(F.col("snapshot"), 1)
+    aggs = [
+        F.datediff(F.date_add(F.col("snapshot"), 1), F.max("day")).alias("recence_jours"),
+        F.sum("n").cast("long").alias("nb_transactions_total"),
+        F.coalesce(F.sum("amt"), F.lit(0.0)).alias("montant_total_xof"),
+    ]
+    for d in windows:
+        inside = F.col("day") >= F.date_sub(as_of, d)
+        aggs.append(F.coalesce(F.sum(F.when(inside, F.col("n_amt"))), F.lit(0)).cast("long").alias(f"nb_tx_{d}j"))
+        aggs.append(F.coalesce(F.sum(F.when(inside, F.col("amt"))), F.lit(0.0)).alias(f"montant_sum_{d}j"))
+    return e.groupBy("snapshot", "client_id").agg(*aggs)
