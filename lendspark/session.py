@@ -35,3 +35,28 @@ def output_dir(spark: SparkSession, root: str, *parts: str) -> str:
     """A folder under :func:`work_dir` that is specific to the data folder ``root``."""
     tag = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
     return os.path.join(work_dir(spark), "lendspark", tag, *parts)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_code(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers.
+
+    Stages that run Python (attributions, text-model calls) need the package
+    on the workers; it is zipped once per application into the work folder
+    and added with ``addPyFile``, as ``--py-files`` would.
+    """
+    import shutil
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(work_dir(spark), "lendspark-code", f"lendspark-{sc.applicationId}")
+    if "://" in target and not target.startswith("file:"):
+        target = os.path.join(tempfile.mkdtemp(prefix="lendspark-code-"), "lendspark")
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    archive = shutil.make_archive(target, "zip", root_dir=os.path.dirname(pkg_dir), base_dir="lendspark")
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))

@@ -53,3 +53,16 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
     path = table_path(root, name)
     check_schema(spark.read.parquet(path).schema, declared, name)
     return spark.read.schema(declared).parquet(path)
+
+
+def stream_table(spark: SparkSession, root: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+    """Read table ``name`` of ``root`` as a stream of its files, with the declared schema.
+
+    A table stored as a folder is streamed file by file; a table stored as a
+    single file is picked out of ``root`` with a file-name filter.
+    """
+    path = table_path(root, name)
+    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_trigger)
+    if os.path.isdir(path) or "://" in path:
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
