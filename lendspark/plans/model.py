@@ -311,3 +311,15 @@ def model_report_io(spark: SparkSession, root: str) -> DataFrame:
     p = f"{base}/importance"
     return read_csv(spark, p, schema) if path_exists(spark, p) else spark.createDataFrame([], schema)
 
+
+
+def stratified_split(spark: SparkSession, root: str, test_share: float = 0.2, seed: int = 42) -> DataFrame:
+    """Hold-out flag of every client: class shares kept, reproducible from the seed."""
+    keyed = load(spark, root, "borrowers").select("client_id", "bon_payeur")
+    return S.stratified_split(keyed, test_share, seed).select("client_id", "bon_payeur", "is_test")
+
+
+def stratified_folds(spark: SparkSession, root: str, k: int = 5, seed: int = 42) -> DataFrame:
+    """Cross-validation fold of every client: class shares kept, reproducible from the seed."""
+    keyed = load(spark, root, "borrowers").select("client_id", "bon_payeur")
+    return S.stratified_folds(keyed, k, seed).select("client_id", "bon_payeur", "fold")
