@@ -40,8 +40,6 @@ def align_features(df: DataFrame, names=FEATURES, key: str = "client_id") -> Dat
     present = set(df.columns)
     cols = [F.col(n).cast("double").alias(n) if n in present else F.lit(0.0).alias(n) for n in names]
     out = df.select(key, *cols)
-    bad = F.lit(False)
-    for n in names:
-        if n in present:
-            bad = bad | F.col(n).isNull() | F.isnan(F.col(n))
+    given = [F.col(n) for n in names if n in present]
+    bad = F.exists(F.array(*given), lambda x: x.isNull() | F.isnan(x)) if given else F.lit(False)
     return out.withColumn("unscorable", bad)

@@ -28,7 +28,7 @@ def start_scoring_stream(spark: SparkSession, source: DataFrame, out: str, bundl
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         checked = R.validate_requests(R.decode_requests(batch)).cache()
-        results = score_request_items(spark, checked, bundle, base, run_time)
+        results = score_request_items(spark, checked, bundle, base, run_time, f"{out}/scored/batch_id={batch_id}")
         write_batch(results.drop("error"), f"{out}/results", batch_id)
         bad = checked.where(~F.col("valid")).select("req_seq", "pos", "channel", "body", "reasons")
         write_batch(bad, f"{out}/quarantine", batch_id)
