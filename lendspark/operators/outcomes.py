@@ -33,16 +33,23 @@ def failure_reason(proba: Column, attributions: Column, n_features: int = len(FE
 
 
 def with_outcome(df: DataFrame) -> DataFrame:
-    """Add ``error``, ``failed``, safe ``proba``, ``score``, band columns and ``shap_factors``."""
+    """Add ``error``, ``failed``, safe ``proba``, ``score``, band columns and ``shap_factors``.
+
+    Every new column is derived from the stored ``proba`` and ``attributions``
+    in one projection, before the probability is replaced for failed rows.
+    """
     err = failure_reason(F.col("proba"), F.col("attributions"))
-    failed = err.isNotNull()
-    proba = F.when(failed, F.lit(0.0)).otherwise(F.col("proba"))
-    score = F.when(failed, F.lit(0)).otherwise(probability_to_score(F.col("proba")))
-    factors = F.when(failed, F.array().cast("array<struct<feature:string,shap:double,impact:string>>")).otherwise(
-        ranked_factors(F.col("attributions"))
+    factor_type = "array<struct<feature:string,shap:double,impact:string>>"
+    staged = df.withColumn("_err", err)
+    bad = F.col("_err").isNotNull()
+    out = staged.select(
+        *[c for c in df.columns if c != "proba"],
+        F.col("_err").alias("error"),
+        bad.alias("failed"),
+        F.when(bad, F.lit(0.0)).otherwise(F.col("proba")).alias("proba"),
+        F.when(bad, F.lit(0)).otherwise(probability_to_score(F.col("proba"))).alias("score"),
+        F.when(bad, F.array().cast(factor_type)).otherwise(ranked_factors(F.col("attributions"))).alias("shap_factors"),
     )
-    out = df.withColumn("error", err).withColumn("failed", failed)
-    out = out.withColumn("proba", proba).withColumn("score", score).withColumn("shap_factors", factors)
     band = risk_band(F.col("score"))
     return out.select("*", *[band[f].alias(f) for f in ("risk_level", "risk_emoji", "montant_max_xof", "duree_max_mois", "decision")])
 
