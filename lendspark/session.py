@@ -31,6 +31,11 @@ def work_dir(spark: SparkSession) -> str:
     return current
 
 
+def parallelism(spark: SparkSession) -> int:
+    """Partitions for CPU-heavy per-row stages: the session's shuffle partition count."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+
+
 def output_dir(spark: SparkSession, root: str, *parts: str) -> str:
     """A folder under :func:`work_dir` that is specific to the data folder ``root``."""
     tag = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
