@@ -127,3 +127,8 @@ def feature_matrix(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     return M.build_feature_matrix(
         load(spark, root, "borrowers"), load(spark, root, "momo_tx"), load(spark, root, "telco_usage"), as_of
     )
+
+
+def type_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per client and known transaction type, zero-filled."""
+    return X.type_counts(load(spark, root, "momo_tx"))
