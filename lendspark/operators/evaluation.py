@@ -23,8 +23,8 @@ CUTOFFS = tuple(range(400, 851, 50))
 
 
 def distinct_scores(scores: DataFrame) -> DataFrame:
-    """One row per ``score_id`` (rows sharing a ``score_id`` are identical copies)."""
-    return scores.dropDuplicates(["score_id"])
+    """One row per ``score_id`` (rows sharing a ``score_id`` are identical copies, so a hash distinct suffices)."""
+    return scores.distinct()
 
 
 def latest_per_client(scores: DataFrame, keys=(VERSION, "client_id"), carry=("proba", "attributions")) -> DataFrame:

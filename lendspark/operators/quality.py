@@ -88,7 +88,7 @@ def duplicate_delivery_report(tables: dict[str, tuple[DataFrame, str]], ignore=(
 
 def late_arrival_report(tx: DataFrame, late_days: int = 1) -> DataFrame:
     """Per arrival day: rows arrived, late ones (lag > ``late_days``), undated, largest lag."""
-    t = with_calendar(distinct_transactions(tx))
+    t = with_calendar(distinct_transactions(tx, ("tx_id", "date", "recu_le")))
     t = t.withColumn("arrival_day", F.to_date("recu_le")).withColumn("lag", F.datediff("arrival_day", "day"))
     return t.groupBy("arrival_day").agg(
         F.count(F.lit(1)).alias("arrived"),
@@ -180,7 +180,7 @@ def client_lookup(requested: DataFrame, clients: DataFrame, tx: DataFrame) -> Da
 
 def transaction_ingest(tx: DataFrame, types=TX_TYPES) -> tuple[DataFrame, DataFrame]:
     """Split distinct transactions into clean typed rows and quarantined rows with one reason."""
-    t = with_calendar(distinct_transactions(tx))
+    t = with_calendar(distinct_transactions(tx, tuple(tx.columns)))
     reason = (
         F.when(F.col("day").isNull(), F.lit("bad_date"))
         .when(F.col("montant_xof").isNull() | (F.col("montant_xof") < 0), F.lit("bad_amount"))

@@ -41,8 +41,8 @@ def _maxima_columns(telco: DataFrame, maxima: DataFrame | dict | None) -> tuple[
 
 
 def distinct_telco(telco: DataFrame) -> DataFrame:
-    """One row per client (rows sharing a ``client_id`` are identical copies)."""
-    return telco.dropDuplicates(["client_id"])
+    """One row per client (rows sharing a ``client_id`` are identical copies, so a hash distinct suffices)."""
+    return telco.distinct()
 
 
 def connectivity(contacts: Column, days: Column, internet: Column, max_contacts: Column) -> Column:

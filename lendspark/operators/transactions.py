@@ -53,9 +53,19 @@ TRANSACTION_FEATURES = (
 )
 
 
-def distinct_transactions(tx: DataFrame) -> DataFrame:
-    """One row per ``tx_id`` (rows sharing a ``tx_id`` are identical copies)."""
-    return tx.dropDuplicates(["tx_id"])
+# Columns the features read; copies of a tx_id agree on all of them.
+FEATURE_COLUMNS = ("tx_id", "client_id", "date", "heure", "type_tx", "montant_xof")
+
+
+def distinct_transactions(tx: DataFrame, columns=FEATURE_COLUMNS) -> DataFrame:
+    """One row per ``tx_id`` (rows sharing a ``tx_id`` are identical copies).
+
+    A ``distinct`` over a fixed column list is a hash aggregate with no
+    buffers, combined on the map side; and because no column can be pruned
+    below it, every feature branch sees the same de-duplicated relation, so
+    Spark shuffles the transactions once and reuses that exchange.
+    """
+    return tx.select(*columns).distinct()
 
 
 def with_calendar(tx: DataFrame, date_col: str = "date") -> DataFrame:
@@ -176,18 +186,34 @@ def monthly_counts(tx: DataFrame) -> DataFrame:
     return base.groupBy("client_id", "mois").agg(F.count(F.lit(1)).alias("nb_tx_mois"))
 
 
-def monthly_regularity(tx: DataFrame) -> DataFrame:
-    """Active months, mean and sample std of monthly counts, and ``1 - std/mean`` in [0, 1]."""
-    counts = monthly_counts(tx)
-    agg = counts.groupBy("client_id").agg(
-        F.count(F.lit(1)).alias("mois_actifs"),
-        F.avg("nb_tx_mois").alias("tx_mois_moyen"),
-        F.stddev_samp("nb_tx_mois").alias("tx_mois_std"),
+def _monthly_stats(tx: DataFrame) -> DataFrame:
+    """Active months, mean and sample std of monthly counts, for every client of ``tx``.
+
+    The client-month counts are grouped without filtering and invalid days are
+    excluded by conditional aggregates afterwards: a filter on the month would
+    be pushed below the de-duplication and stop this branch from reusing the
+    transaction shuffle of the other features.
+    """
+    per_month = with_calendar(distinct_transactions(tx)).groupBy("client_id", "mois").agg(
+        F.count(F.lit(1)).alias("nb_tx_mois"))
+    valid = F.col("mois").isNotNull()
+    agg = per_month.groupBy("client_id").agg(
+        F.count(F.when(valid, F.lit(1))).alias("mois_actifs"),
+        F.avg(F.when(valid, F.col("nb_tx_mois"))).alias("tx_mois_moyen"),
+        F.stddev_samp(F.when(valid, F.col("nb_tx_mois"))).alias("tx_mois_std"),
     )
     reg = r4(clip(F.lit(1.0) - F.coalesce(F.col("tx_mois_std"), F.lit(0.0)) / F.col("tx_mois_moyen"), 0.0, 1.0))
     return agg.withColumn("regularite_mensuelle", reg)
 
 
+def monthly_regularity(tx: DataFrame) -> DataFrame:
+    """Active months, mean and sample std of monthly counts, and ``1 - std/mean`` in [0, 1].
+
+    One row per client with at least one validly dated row.
+    """
+    return _monthly_stats(tx).where(F.col("mois_actifs") > 0)
+
+
 def savings_ratio(tx: DataFrame) -> DataFrame:
     """Share of the client's rows typed exactly ``épargne``."""
     return client_aggregates(tx).select("client_id", _savings_ratio())
@@ -228,7 +254,7 @@ def transaction_features(tx: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
         *[c for d in WINDOW_DAYS for c in (f"nb_tx_{d}j", f"montant_sum_{d}j")],
         _trend(), *_hour_cols(),
     )
-    monthly = monthly_regularity(tx).select("client_id", "mois_actifs", "tx_mois_moyen", "regularite_mensuelle")
+    monthly = _monthly_stats(tx).select("client_id", "mois_actifs", "tx_mois_moyen", "regularite_mensuelle")
     joined = wide.join(monthly, "client_id", "left")
     return joined.select("client_id", *[_zero(F.col(c).cast("double")).alias(c) for c in TRANSACTION_FEATURES])
 
