@@ -61,6 +61,9 @@ class TrainingPlan:
     seed: int = 42
     threshold: float = 0.5
     features: tuple = field(default=FEATURES)
+    # Fits submitted at once; each caches its own training subset, so lower it
+    # when the feature table is large relative to cluster memory.
+    parallel_fits: int = 12
 
 
 def assemble(df: DataFrame, features=FEATURES) -> DataFrame:

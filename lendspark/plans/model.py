@@ -86,7 +86,7 @@ def train_bundle(spark: SparkSession, root: str, plan: ML.TrainingPlan = ML.Trai
     rows = spark.read.parquet(f"{base}/training_rows").cache()
     train, test = rows.where(~F.col("is_test")), rows.where(F.col("is_test"))
 
-    with ThreadPoolExecutor(max_workers=plan.calibration_folds + plan.cv_folds + 2) as pool:
+    with ThreadPoolExecutor(max_workers=max(plan.parallel_fits, 2)) as pool:
         final_f = pool.submit(lambda: plan.final.estimator().fit(train))
         cv_f = pool.submit(ML.cross_validate, rows, plan.cv, "cv_fold", plan.cv_folds, pool,
                            lambda scored, i: (i, scored.count(), _exact_auc(scored)))
