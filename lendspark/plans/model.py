@@ -7,6 +7,7 @@ of any later session that sees the same folder).
 
 from __future__ import annotations
 
+import threading
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -162,11 +163,18 @@ def ensemble_of(spark: SparkSession, base: str, bundle: ML.ModelBundle):
     return load_ensemble(spark, f"{base}/bundle/explained", list(bundle.explained.treeWeights), len(bundle.features))
 
 
+_TRAINING_LOCK = threading.Lock()
+
+
 def ensure_bundle(spark: SparkSession, root: str) -> tuple[ML.ModelBundle, str]:
-    """The saved bundle of ``root`` (trained first if none is complete) and its folder."""
+    """The saved bundle of ``root`` (trained first if none is complete) and its folder.
+
+    Jobs started from several threads of one application train it once.
+    """
     base = model_dir(spark, root)
-    if not ML.is_bundle(spark, f"{base}/bundle"):
-        train_bundle(spark, root, base=base)
+    with _TRAINING_LOCK:
+        if not ML.is_bundle(spark, f"{base}/bundle"):
+            train_bundle(spark, root, base=base)
     return ML.ModelBundle.load(f"{base}/bundle"), base
 
 
