@@ -25,7 +25,8 @@ from lendspark.operators.telco import telco_maxima
 from lendspark.operators.transactions import DEFAULT_AS_OF
 from lendspark.plans._common import load
 from lendspark.session import output_dir
-from lendspark.sources.files import path_exists, read_csv, read_json_lines, write_csv, write_json_lines
+from lendspark.sources.files import fingerprint, path_exists, read_csv, read_json_lines, write_csv, write_json_lines
+from lendspark.sources.tables import table_path
 
 AS_OF = DEFAULT_AS_OF
 METRICS_SCHEMA = T.StructType([
@@ -41,8 +42,14 @@ FEATURE_SCHEMA = T.StructType([T.StructField("client_id", T.StringType())]
 LABEL_SCHEMA = T.StructType([T.StructField("client_id", T.StringType()), T.StructField("bon_payeur", T.IntegerType())])
 
 
+MODEL_INPUTS = ("borrowers", "momo_tx", "telco_usage")
+
+
 def model_dir(spark: SparkSession, root: str) -> str:
-    return output_dir(spark, root, "model")
+    """Folder of the model trained on ``root``: keyed by a fingerprint of its input files,
+    so a bundle is reused only while the tables it was trained on are unchanged."""
+    tag = fingerprint(spark, [table_path(root, n) for n in MODEL_INPUTS])
+    return output_dir(spark, root, "model", tag)
 
 
 def write_feature_tables(matrix: DataFrame, base: str) -> None:
@@ -186,11 +193,8 @@ def build_feature_matrix(spark: SparkSession, root: str, as_of=AS_OF) -> DataFra
 
 
 def scan_training_set(spark: SparkSession, root: str) -> DataFrame:
-    """Saved features and labels paired by client_id."""
-    base = output_dir(spark, root, "feature_tables")
-    if not path_exists(spark, f"{base}/labels/_SUCCESS"):
-        materialise_matrix(spark, root, base)
-    return scan_training_set_at(spark, base)
+    """Write the feature and label tables from the current raw tables, then pair them by client_id."""
+    return materialise_matrix(spark, root, output_dir(spark, root, "training_set"))
 
 
 def write_feature_tables_job(spark: SparkSession, root: str) -> DataFrame:

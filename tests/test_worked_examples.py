@@ -126,6 +126,7 @@ def test_request_expansion_example(spark):
     assert f["score_stabilite_telco"] == pytest.approx(0.62)
 
 
+# Made-up request bodies, each broken on purpose in one way (truncated JSON included).
 @pytest.mark.parametrize("body,reason", [
     (request(("", "", "")).replace('"age": 30', '"age": 17'), "age:range"),
     (request(("", "", "")).replace('"regularite_recharge": 0.8', '"regularite_recharge": 1.02'), "regularite_recharge:range"),
