@@ -21,3 +21,9 @@ def month_start(day: Column) -> Column:
 def as_date(value) -> Column:
     """A literal date from ``datetime.date`` or ISO text."""
     return F.lit(str(value)).cast("date")
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    micros_per_day = 86_400_000_000
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(micros_per_day)).cast("int"))

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendspark.functions.dates import as_date
+from lendspark.functions.dates import as_date, utc_day
 from lendspark.functions.lookups import region_tier
 from lendspark.operators.transactions import TX_TYPES, distinct_transactions, with_calendar
 
@@ -89,7 +89,7 @@ def duplicate_delivery_report(tables: dict[str, tuple[DataFrame, str]], ignore=(
 def late_arrival_report(tx: DataFrame, late_days: int = 1) -> DataFrame:
     """Per arrival day: rows arrived, late ones (lag > ``late_days``), undated, largest lag."""
     t = with_calendar(distinct_transactions(tx, ("tx_id", "date", "recu_le")))
-    t = t.withColumn("arrival_day", F.to_date("recu_le")).withColumn("lag", F.datediff("arrival_day", "day"))
+    t = t.withColumn("arrival_day", utc_day(F.col("recu_le"))).withColumn("lag", F.datediff("arrival_day", "day"))
     return t.groupBy("arrival_day").agg(
         F.count(F.lit(1)).alias("arrived"),
         F.count_if(F.col("lag") > late_days).alias("late"),

@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lendspark.functions.dates import utc_day
 from lendspark.operators import matrix as M
 from lendspark.operators.telco import telco_maxima
 from lendspark.operators.transactions import DEFAULT_AS_OF
@@ -60,7 +61,7 @@ def upsert_client_features(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF)
     base = output_dir(spark, root, "upsert_features")
     clients, tx, telco = (load(spark, root, n) for n in ("borrowers", "momo_tx", "telco_usage"))
     m = telco_maxima(telco).first().asDict()
-    tx = tx.withColumn("_load", F.to_date("recu_le"))
+    tx = tx.withColumn("_load", utc_day(F.col("recu_le")))
     first_day = FIRST_LOAD_BEFORE - dt.timedelta(days=1)
     last = _last_applied(spark, base)
     if last is None:
