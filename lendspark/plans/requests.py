@@ -32,10 +32,17 @@ def write_quarantine(checked: DataFrame, path: str) -> None:
 
 
 def request_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Valid flag and sorted reason codes of every item; rejected items go to quarantine."""
+    """Valid flag and sorted reason codes of every item; rejected items go to quarantine.
+
+    The checked items are written once and both outputs are read from that
+    table, so every body is parsed once.
+    """
     checked = R.validate_requests(R.decode_requests(load(spark, root, "scoring_requests")))
-    write_quarantine(checked, output_dir(spark, root, "quarantine", "request_validation"))
-    return checked.select("req_seq", "pos", "valid", "reasons")
+    stage = output_dir(spark, root, "request_validation", "checked")
+    checked.select("req_seq", "pos", "channel", "body", "valid", "reasons").write.mode("overwrite").parquet(stage)
+    staged = spark.read.parquet(stage)
+    write_quarantine(staged, output_dir(spark, root, "quarantine", "request_validation"))
+    return staged.select("req_seq", "pos", "valid", "reasons")
 
 
 def request_features(spark: SparkSession, root: str) -> DataFrame:
