@@ -71,3 +71,11 @@ def test_upsert_ends_equal_to_full_rebuild(spark):
     root = data_root("sf0.01")
     df = upsert_client_features(spark, root)
     assert not compare(df, duck(root), load_sql("upsert_client_features"))
+
+
+def test_missing_report_reads_as_empty_tables(spark):
+    missing = tempfile.mkdtemp(prefix="lendspark-test-") + "/no-report-here"
+    metrics, importance = PM.read_report(spark, missing)
+    assert metrics.count() == 0 and importance.count() == 0
+    assert importance.columns == ["feature", "importance", "rank"]
+    assert metrics.columns[:2] == ["auc_roc", "brier_score"]
