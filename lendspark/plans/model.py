@@ -166,23 +166,37 @@ def read_report(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     return read("metrics", METRICS_SCHEMA, read_json_lines), read("importance", IMPORTANCE_SCHEMA, read_csv)
 
 
+_ENSEMBLES: dict = {}
+
+
 def ensemble_of(spark: SparkSession, base: str, bundle: ML.ModelBundle):
-    return load_ensemble(spark, f"{base}/bundle/explained", list(bundle.explained.treeWeights), len(bundle.features))
+    """Leaf paths of the explained model of the bundle in ``base`` (built once per application)."""
+    key = (spark.sparkContext.applicationId, base, bundle.explained.uid)
+    if key not in _ENSEMBLES:
+        _ENSEMBLES[key] = load_ensemble(spark, f"{base}/bundle/explained", list(bundle.explained.treeWeights),
+                                        len(bundle.features))
+    return _ENSEMBLES[key]
 
 
 _TRAINING_LOCK = threading.Lock()
+_LOADED: dict = {}
 
 
 def ensure_bundle(spark: SparkSession, root: str) -> tuple[ML.ModelBundle, str]:
     """The saved bundle of ``root`` (trained first if none is complete) and its folder.
 
-    Jobs started from several threads of one application train it once.
+    Jobs started from several threads of one application train it once, and a
+    bundle loaded once is kept for the application: its folder name carries the
+    fingerprint of the inputs, so a kept bundle is never stale.
     """
     base = model_dir(spark, root)
+    key = (spark.sparkContext.applicationId, base)
     with _TRAINING_LOCK:
-        if not ML.is_bundle(spark, f"{base}/bundle"):
-            train_bundle(spark, root, base=base)
-    return ML.ModelBundle.load(f"{base}/bundle"), base
+        if key not in _LOADED:
+            if not ML.is_bundle(spark, f"{base}/bundle"):
+                train_bundle(spark, root, base=base)
+            _LOADED[key] = ML.ModelBundle.load(f"{base}/bundle")
+    return _LOADED[key], base
 
 
 # Jobs (spark, root) -> DataFrame ------------------------------------------------------------
