@@ -79,3 +79,25 @@ def test_missing_report_reads_as_empty_tables(spark):
     assert metrics.count() == 0 and importance.count() == 0
     assert importance.columns == ["feature", "importance", "rank"]
     assert metrics.columns[:2] == ["auc_roc", "brier_score"]
+
+
+def test_stream_scoring_equals_batch_and_survives_restart(spark, trained):
+    from lendspark.operators import requests as R
+    from lendspark.plans._common import load
+    from lendspark.plans.scoring import RESULT_COLUMNS, score_request_items
+    from lendspark.sources.tables import stream_table
+    from lendspark.streaming.scoring_stream import SINGLE_CHANNELS, start_scoring_stream
+    from lendspark.streaming.sinks import read_batches
+
+    base, _, bundle = trained
+    root, run = data_root("sf0.01"), "2024-08-01 00:00:00"
+    out = tempfile.mkdtemp(prefix="lendspark-test-")
+    for _ in range(2):  # the second start resumes from the checkpoint and adds nothing
+        start_scoring_stream(spark, stream_table(spark, root, "scoring_requests"), out, bundle, base, run).awaitTermination()
+    streamed = read_batches(spark, f"{out}/results").select(*RESULT_COLUMNS)
+    raw = load(spark, root, "scoring_requests").where(F.col("channel").isin(*SINGLE_CHANNELS))
+    checked = R.validate_requests(R.decode_requests(raw))
+    batch = score_request_items(spark, checked, bundle, base, run, tempfile.mkdtemp(prefix="lendspark-test-"))
+    batch = batch.select(*RESULT_COLUMNS)
+    assert streamed.count() == streamed.select("req_seq").distinct().count() == batch.count()
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
