@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import io
 import os
 import tempfile
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -48,20 +51,27 @@ _SHIPPED: set[int] = set()
 def ship_code(spark: SparkSession) -> None:
     """Make this package importable in the executors' Python workers.
 
-    Stages that run Python (attributions, text-model calls) need the package
-    on the workers; it is zipped once per application into the work folder
-    and added with ``addPyFile``, as ``--py-files`` would.
+    Stages that run Python need the package on the workers.  Once per
+    application it is zipped in memory, written to the work folder through
+    Spark's file system layer (any store that Spark can write) and added with
+    ``addPyFile``, as ``--py-files`` would.
     """
-    import shutil
-
     sc = spark.sparkContext
     if id(sc) in _SHIPPED:
         return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(work_dir(spark), "lendspark-code", f"lendspark-{sc.applicationId}")
-    if "://" in target and not target.startswith("file:"):
-        target = os.path.join(tempfile.mkdtemp(prefix="lendspark-code-"), "lendspark")
-    os.makedirs(os.path.dirname(target), exist_ok=True)
-    archive = shutil.make_archive(target, "zip", root_dir=os.path.dirname(pkg_dir), base_dir="lendspark")
-    sc.addPyFile(archive)
+    package = Path(__file__).resolve().parent
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
+        for file in sorted(package.rglob("*")):
+            if file.suffix in (".py", ".sql"):
+                archive.write(file, file.relative_to(package.parent))
+    target = f"{work_dir(spark)}/lendspark-code/lendspark-{sc.applicationId}.zip"
+    path = sc._jvm.org.apache.hadoop.fs.Path(target)
+    system = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    stream = system.create(path, True)
+    try:
+        stream.write(bytearray(packed.getvalue()))
+    finally:
+        stream.close()
+    sc.addPyFile(system.makeQualified(path).toString())
     _SHIPPED.add(id(sc))
