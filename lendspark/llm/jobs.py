@@ -114,15 +114,15 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def labelled_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Texts with toxicity labels to learn from: three quarters of the labelled documents."""
-    labels = _read(spark, root, "labels").where(_remainder(4) != 2).select("doc_id", "toxic")
-    return _read(spark, root, "documents").select("doc_id", "text").join(labels, "doc_id")
+def document_toxicity(spark: SparkSession, root: str, docs: DataFrame) -> DataFrame:
+    """Score ``docs`` with what the labels of three quarters of the documents in ``root`` teach."""
+    labels = _read(spark, root, "labels").where(_remainder(4) != 2)
+    return toxicity.score_toxicity(docs, _read(spark, root, "documents"), labels)
 
 
 def toxicity_scores(spark: SparkSession, root: str, threshold: float = 0.3) -> DataFrame:
-    """Score every document's toxicity with what three quarters of the labelled documents teach."""
-    scored = toxicity.score_toxicity(_read(spark, root, "documents"), labelled_documents(spark, root))
+    """Score every document's toxicity; the labels of a quarter of the documents are held out."""
+    scored = document_toxicity(spark, root, _read(spark, root, "documents"))
     return scored.select(
         "doc_id", (_remainder(4) == 2).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
     )

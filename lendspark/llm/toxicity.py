@@ -94,22 +94,25 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float
     return beta
 
 
-def fit_toxicity(labelled: DataFrame, rows_per_class: int = 3000) -> tuple[tuple[bytes, bytes, bytes], np.ndarray] | float:
-    """Train both dictionaries and the calibration on ``doc_id, text, toxic``.
-
-    At most ``rows_per_class`` texts of each class are used, chosen by a hash of
-    ``doc_id``: half of them for the dictionaries, half for the calibration,
-    which weighs the classes as they occur in all rows.  Rows with a null label
-    are left out.  If a class is missing, the share of toxic rows is returned
-    instead, as there is nothing to tell apart.
+def fit_toxicity(texts: DataFrame, labels: DataFrame, rows_per_class: int = 3000) -> tuple[tuple[bytes, bytes, bytes], np.ndarray] | float:
+    """Train both dictionaries and the calibration on ``texts(doc_id, text)`` and ``labels(doc_id, toxic)``.
+
+    At most ``rows_per_class`` labelled texts of each class are used, chosen by a
+    hash of ``doc_id``: half of them for the dictionaries, half for the
+    calibration, which weighs the classes as they occur in all rows.  Rows with
+    a null label are left out.  If a class is missing, the share of toxic rows
+    is returned instead, as there is nothing to tell apart.
     """
-    labelled = labelled.where("toxic IN (0, 1)").withColumn("order", F.xxhash64(F.col("doc_id").cast("long"), F.lit(7)))
-    totals = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    known = labels.where("toxic IN (0, 1)").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
+    known = known.join(texts.select("doc_id"), "doc_id", "left_semi").withColumn("order", F.xxhash64("doc_id", F.lit(7)))
+    totals = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     if len(totals) < 2:
         return float(max(totals, default=0))
-    chosen = [labelled.where(F.col("toxic") == c).orderBy("order", "doc_id").limit(rows_per_class) for c in (0, 1)]
-    sample = stage(chosen[0].unionByName(chosen[1]).select("text", F.col("toxic").cast("int").alias("toxic"), "order"), "labelled")
-    ship_code(labelled.sparkSession)
+    chosen = [known.where(F.col("toxic") == c).orderBy("order", "doc_id").limit(rows_per_class) for c in (0, 1)]
+    # Twice rows_per_class ids at most, so they can go to every task.
+    ids = F.broadcast(chosen[0].unionByName(chosen[1]))
+    sample = stage(texts.select("doc_id", "text").join(ids, "doc_id").select("text", "toxic", "order"), "labelled")
+    ship_code(texts.sparkSession)
 
     def starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = {0: Counter(), 1: Counter()}
@@ -158,15 +161,15 @@ def _with_features(df: DataFrame, parts: tuple[bytes, bytes, bytes], key: str) -
     return df.select(key, "text").mapInArrow(measure, f"{key} {kind}, features array<double>")
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, rows_per_class: int = 3000) -> DataFrame:
+def score_toxicity(docs: DataFrame, texts: DataFrame, labels: DataFrame, rows_per_class: int = 3000) -> DataFrame:
     """Return ``doc_id, score`` for every document: the probability that it is labelled toxic.
 
-    ``labelled`` holds the rows to learn from (see :func:`fit_toxicity`).
+    ``texts`` and ``labels`` hold the rows to learn from (see :func:`fit_toxicity`).
     Null and empty texts have no windows and get the score of a text without
     any sign of toxicity.  Without rows of both classes, all texts get the
     share of toxic rows.
     """
-    fitted = fit_toxicity(labelled, rows_per_class)
+    fitted = fit_toxicity(texts, labels, rows_per_class)
     if isinstance(fitted, float):
         return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(fitted).alias("score"))
     parts, beta = fitted
