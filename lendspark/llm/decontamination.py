@@ -90,6 +90,7 @@ def find_benchmark_passages(
     overlap: float = 0.7,
     answer_overlap: float = 0.5,
     nearness: float = 0.4,
+    coverage: float = 0.25,
     rank: int = 256,
     common_share: float = 0.1,
     window: int = 40,
@@ -98,8 +99,9 @@ def find_benchmark_passages(
     """Return ``doc_id, item_ids, overlap`` for every document.
 
     Every text is read in windows of ``window`` words, each overlapping half of
-    the next.  Windows and benchmark items meet in a latent space; for pairs
-    with a cosine of at least ``nearness``, the words around the window must have
+    the next, items in equal pieces of at most that length.  Windows and pieces
+    meet in a latent space.  For pairs with a cosine of at least ``nearness``, in
+    which the window holds ``coverage`` of the piece's weight, the words around the window must have
     ``overlap`` of the item's words in order, and ``answer_overlap`` of its last
     quarter, where the answer stands.  ``item_ids`` lists the items found,
     ascending; ``overlap`` is the largest share of an item's words, 0 if none is found.
@@ -119,14 +121,14 @@ def find_benchmark_passages(
     found = None
     for i in range(groups):
         part = benchmark.where(group == i)
-        hits = _search(docs, part, overlap, answer_overlap, nearness, rank, common_share, window)
+        hits = _search(docs, part, overlap, answer_overlap, nearness, coverage, rank, common_share, window)
         found = hits if found is None else found.unionByName(hits)
     if groups == 1:
         return found
     return found.groupBy("doc_id").agg(F.array_sort(F.flatten(F.collect_list("item_ids"))).alias("item_ids"), F.max("overlap").alias("overlap"))
 
 
-def _search(docs, benchmark, overlap, answer_overlap, nearness, rank, common_share, window) -> DataFrame:
+def _search(docs, benchmark, overlap, answer_overlap, nearness, coverage, rank, common_share, window) -> DataFrame:
     items = [(r["item_id"], words) for r in benchmark.collect() if (words := words_of(r["text"]))]
     seen = document_frequency(docs, {w for _, words in items for w in words})
     rows = max(docs.count(), 1)
@@ -139,20 +141,26 @@ def _search(docs, benchmark, overlap, answer_overlap, nearness, rank, common_sha
     place = {w: i for i, w in enumerate(space)}
     vectors = np.stack(list(space.values())) if space else np.zeros((0, 1), np.float32)
 
-    def latent(ids: list[int]) -> np.ndarray:
-        total = vectors[ids].sum(0)
-        return total / max(float(np.linalg.norm(total)), 1e-9)
-
-    targets = np.stack([latent([place[w] for w in words if w in place]) for _, words in items]) if items else None
-    held = docs.sparkSession.sparkContext.broadcast((items, place, vectors, targets))
+    pieces, sums = [], []
+    for i, (_, words) in enumerate(items):
+        count = -(-len(words) // window)
+        for j in range(count):
+            marked = [place[w] for w in words[j * len(words) // count : (j + 1) * len(words) // count] if w in place]
+            if marked:
+                pieces.append(i)
+                sums.append(vectors[marked].sum(0))
+    whole = np.stack(sums) if sums else np.zeros((0, vectors.shape[1]), np.float32)
+    held = docs.sparkSession.sparkContext.broadcast((items, place, vectors, pieces, whole))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, place, vectors, targets = held.value
+        items, place, vectors, pieces, whole = held.value
+        norms = np.maximum(np.linalg.norm(whole, axis=1), 1e-9)
+        targets = (whole / norms[:, None]).T
         step = window // 2
         for batch in batches:
             hits, best = [], []
             for text in batch.column("text").to_pylist():
-                words = words_of(text) if items else []
+                words = words_of(text) if pieces else []
                 marked = [(i, place[w]) for i, w in enumerate(words) if w in place]
                 got: dict[int, float] = {}
                 if len(marked) > 1:
@@ -163,9 +171,10 @@ def _search(docs, benchmark, overlap, answer_overlap, nearness, rank, common_sha
                     windows, first = np.unique(windows[order], return_index=True)
                     several = np.diff(first, append=len(order)) > 1
                     sums = np.add.reduceat(vectors[np.concatenate([word, word])[order]], first, axis=0)[several]
-                    sums /= np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
-                    for w, item in zip(*np.nonzero(sums @ targets.T >= nearness), strict=True):
-                        key, own = items[item]
+                    shared = sums @ targets
+                    near = (shared >= nearness * np.linalg.norm(sums, axis=1, keepdims=True)) & (shared >= coverage * norms)
+                    for w, piece in zip(*np.nonzero(near), strict=True):
+                        key, own = items[pieces[piece]]
                         start = int(windows[several][w]) * step
                         around = words[max(start - len(own), 0) : start + window + len(own)]
                         share = common_subsequence(own, around) / len(own)
