@@ -104,13 +104,15 @@ class CharacterModels:
 
     def __init__(self, counts: dict[str, tuple[np.ndarray, np.ndarray]]):
         self.languages = sorted(counts)
+        if not counts:
+            return
         width = len(self.languages)
         levels: list[list[tuple[np.ndarray, np.ndarray]]] = [[counts[k] for k in self.languages]]
         for order in range(ORDER - 1, 0, -1):
             # A shorter window counts once for each character seen before it.
             levels.append([np.unique(grams & _mask(order), return_counts=True) for grams, _ in levels[-1]])
         levels.reverse()
-        symbols = max(len(np.unique(np.concatenate([g for g, _ in levels[0]]))), 1) if width else 1
+        symbols = max(len(np.unique(np.concatenate([g for g, _ in levels[0]]))), 1)
         self.floor = np.float32(-np.log(symbols + 1))
         self.windows: list[tuple[np.ndarray, np.ndarray]] = []
         self.contexts: list[tuple[np.ndarray, np.ndarray]] = []

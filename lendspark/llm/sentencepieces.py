@@ -98,7 +98,7 @@ class MergeEncoder:
                 split.append([])
             elif self.whole_texts:
                 split.append([text])
-            elif "  " in text:
+            elif text[0] == " " or "  " in text:
                 split.append([w[1:] for w in _WORDS.findall(" " + text)])
             else:
                 split.append(text.split(" "))
@@ -165,7 +165,10 @@ def decode_tokens(tokens: DataFrame, model_file: str) -> DataFrame:
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
-                texts = [encoder.decode(ids or []) for ids in batch.column("token_ids").to_pylist()]
+                rows = batch.column("token_ids")
+                ids = rows.flatten().to_numpy(zero_copy_only=False).tolist()
+                ends = np.cumsum(rows.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
+                texts = [encoder.decode(ids[a:b]) for a, b in zip([0, *ends], ends)]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
 
     return tokens.select("doc_id", "token_ids").mapInArrow(decode, "doc_id long, token_ids array<int>, decoded string")
