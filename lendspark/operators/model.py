@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -45,7 +44,7 @@ class TreeParams:
         return GBTClassifier(
             featuresCol="features", labelCol="label", maxIter=self.trees, maxDepth=self.depth, stepSize=self.rate,
             subsamplingRate=self.row_sample, featureSubsetStrategy=str(self.col_sample), seed=self.seed,
-            cacheNodeIds=True, checkpointInterval=10,
+            cacheNodeIds=False, checkpointInterval=50,
         )
 
 
@@ -112,6 +111,10 @@ class ModelBundle:
         for i, (gbt, iso) in enumerate(self.folds):
             gbt.write().overwrite().save(f"{path}/fold{i}/trees")
             iso.write().overwrite().save(f"{path}/fold{i}/isotonic")
+        self.save_manifest(path)
+
+    def save_manifest(self, path: str) -> None:
+        """Write what completes a bundle: feature order, number of folds and settings."""
         spark = SparkSession.getActiveSession()
         manifest = {"features": list(self.features), "folds": len(self.folds), "info": self.info}
         spark.createDataFrame([(json.dumps(manifest),)], "manifest string").coalesce(1).write.mode("overwrite").text(
@@ -130,27 +133,16 @@ class ModelBundle:
                            manifest.get("info", {}))
 
 
-def fit_calibrated(train: DataFrame, params: TreeParams, folds_col: str, k: int, pool: ThreadPoolExecutor):
-    """Fit ``k`` (trees, isotonic map) pairs: trees on the other folds, the map on the fold."""
-
-    def one(i):
-        gbt = params.estimator().fit(train.where(F.col(folds_col) != i))
-        held = good_payer_probability(gbt, train.where(F.col(folds_col) == i), "_p")
-        iso = IsotonicRegression(featuresCol="_p", labelCol="label", predictionCol="_c").fit(held)
-        return gbt, iso
-
-    return [f.result() for f in [pool.submit(one, i) for i in range(k)]]
-
-
-def cross_validate(data: DataFrame, params: TreeParams, folds_col: str, k: int, pool: ThreadPoolExecutor, auc_fn):
-    """Per fold: rows and exact AUC of a model fitted on the other folds."""
+def fit_trees(rows: DataFrame, params: TreeParams) -> GBTClassificationModel:
+    """Fit a boosted-tree classifier; only the two columns it needs are kept in memory."""
+    return params.estimator().fit(rows.select("features", "label"))
 
-    def one(i):
-        gbt = params.estimator().fit(data.where(F.col(folds_col) != i))
-        scored = good_payer_probability(gbt, data.where(F.col(folds_col) == i), "proba")
-        return auc_fn(scored.withColumn("_fold", F.lit(i)), i)
 
-    return [f.result() for f in [pool.submit(one, i) for i in range(k)]]
+def fit_calibrated_fold(train: DataFrame, params: TreeParams, folds_col: str, fold: int):
+    """Trees fitted on the other folds, and an isotonic map of their output fitted on this one."""
+    gbt = fit_trees(train.where(F.col(folds_col) != fold), params)
+    held = good_payer_probability(gbt, train.where(F.col(folds_col) == fold), "_p")
+    return gbt, IsotonicRegression(featuresCol="_p", labelCol="label", predictionCol="_c").fit(held)
 
 
 def now_utc() -> dt.datetime:

@@ -1,8 +1,11 @@
 """Model jobs: train, cross-validate, calibrate, explain, save, reload and report.
 
-The trained bundle is written under the session's shared work folder, keyed
-by the data folder, and reused by every later scoring job of the session (or
-of any later session that sees the same folder).
+A model is fitted in parts: the explained trees, the calibrated folds and the
+cross-validation folds.  Each part is saved under the session's shared work
+folder as soon as it is ready, jobs fit only the parts that they need, and an
+interrupted training goes on with what was saved.  Scoring jobs use the live
+version of the data folder's model and train only if there is none;
+``train_credit_model`` trains the next version and then makes it live.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from __future__ import annotations
 import threading
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,8 +29,7 @@ from lendspark.operators.telco import telco_maxima
 from lendspark.operators.transactions import DEFAULT_AS_OF
 from lendspark.plans._common import load
 from lendspark.session import output_dir
-from lendspark.sources.files import fingerprint, path_exists, read_csv, read_json_lines, write_csv, write_json_lines
-from lendspark.sources.tables import table_path
+from lendspark.sources.files import path_exists, read_csv, read_json_lines, write_csv, write_json_lines
 
 AS_OF = DEFAULT_AS_OF
 METRICS_SCHEMA = T.StructType([
@@ -42,14 +45,25 @@ FEATURE_SCHEMA = T.StructType([T.StructField("client_id", T.StringType())]
 LABEL_SCHEMA = T.StructType([T.StructField("client_id", T.StringType()), T.StructField("bon_payeur", T.IntegerType())])
 
 
-MODEL_INPUTS = ("borrowers", "momo_tx", "telco_usage")
+def _ready(spark: SparkSession, path: str) -> bool:
+    return path_exists(spark, f"{path}/ready/_SUCCESS")
+
+
+def _mark_ready(spark: SparkSession, path: str) -> None:
+    spark.createDataFrame([(True,)], "ready boolean").coalesce(1).write.mode("overwrite").json(f"{path}/ready")
+
+
+def live_version(spark: SparkSession, root: str) -> int:
+    """Newest version whose training was completed; 1 while there is none."""
+    folder, version = output_dir(spark, root, "model"), 1
+    while _ready(spark, f"{folder}/v{version + 1}"):
+        version += 1
+    return version
 
 
 def model_dir(spark: SparkSession, root: str) -> str:
-    """Folder of the model trained on ``root``: keyed by a fingerprint of its input files,
-    so a bundle is reused only while the tables it was trained on are unchanged."""
-    tag = fingerprint(spark, [table_path(root, n) for n in MODEL_INPUTS])
-    return output_dir(spark, root, "model", tag)
+    """Folder of the live version of the model trained on ``root``."""
+    return output_dir(spark, root, "model", f"v{live_version(spark, root)}")
 
 
 def write_feature_tables(matrix: DataFrame, base: str) -> None:
@@ -79,32 +93,80 @@ def _exact_auc(scored: DataFrame) -> float | None:
     return E.roc_auc(ev).select("auc").first()[0]
 
 
+ROWS_PER_TASK = 20_000
+
+
+def training_rows(spark: SparkSession, root: str, base: str, plan: ML.TrainingPlan, as_of=AS_OF) -> DataFrame:
+    """Feature vectors with labels and folds, written once per model version."""
+    path = f"{base}/training_rows"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        data = materialise_matrix(spark, root, f"{base}/tables", as_of)
+        keyed = data.select("client_id", "bon_payeur")
+        split = S.stratified_split(keyed, plan.test_share, plan.seed).select("client_id", "is_test")
+        cv = S.stratified_folds(keyed, plan.cv_folds, plan.seed).select("client_id", F.col("fold").alias("cv_fold"))
+        train_keys = keyed.join(split.where(~F.col("is_test")), "client_id").drop("is_test")
+        cal = S.stratified_folds(train_keys, plan.calibration_folds, plan.seed).select(
+            "client_id", F.col("fold").alias("cal_fold"))
+        table = data.join(split, "client_id").join(cv, "client_id").join(cal, "client_id", "left")
+        ML.assemble(table, plan.features).write.mode("overwrite").parquet(path)
+    rows = spark.read.parquet(path)
+    # Every tree is a series of small jobs: tasks with few rows would cost more than they do.
+    return rows.coalesce(max(rows.count() // ROWS_PER_TASK, 1))
+
+
+def fit_parts(spark: SparkSession, root: str, base: str, plan: ML.TrainingPlan = ML.TrainingPlan(), as_of=AS_OF,
+              explained: bool = False, folds: bool = False, cross_validation: bool = False) -> None:
+    """Fit the parts asked for that ``base`` lacks, side by side, and save each as soon as it is ready."""
+    jobs = []
+    bundle, cv = f"{base}/bundle", f"{base}/cross_validation"
+
+    def fit_explained():
+        ML.fit_trees(train, plan.final).write().overwrite().save(f"{bundle}/explained")
+        _mark_ready(spark, f"{bundle}/explained")
+
+    def fit_fold(i):
+        trees, isotonic = ML.fit_calibrated_fold(train, plan.final, "cal_fold", i)
+        trees.write().overwrite().save(f"{bundle}/fold{i}/trees")
+        isotonic.write().overwrite().save(f"{bundle}/fold{i}/isotonic")
+        _mark_ready(spark, f"{bundle}/fold{i}")
+
+    def validate(i):
+        trees = ML.fit_trees(rows.where(F.col("cv_fold") != i), plan.cv)
+        scored = ML.good_payer_probability(trees, rows.where(F.col("cv_fold") == i), "proba")
+        row = (i, scored.count(), _exact_auc(scored))
+        spark.createDataFrame([row], "fold int, n_rows bigint, auc double").write.mode("overwrite").parquet(f"{cv}/fold{i}/result")
+        _mark_ready(spark, f"{cv}/fold{i}")
+
+    if explained and not _ready(spark, f"{bundle}/explained"):
+        jobs.append((fit_explained,))
+    if folds:
+        jobs += [(fit_fold, i) for i in range(plan.calibration_folds) if not _ready(spark, f"{bundle}/fold{i}")]
+    if cross_validation:
+        jobs += [(validate, i) for i in range(plan.cv_folds) if not _ready(spark, f"{cv}/fold{i}")]
+    if jobs or not path_exists(spark, f"{base}/training_rows/_SUCCESS"):
+        rows = training_rows(spark, root, base, plan, as_of).cache()
+        train = rows.where(~F.col("is_test"))
+        with ThreadPoolExecutor(max_workers=max(plan.parallel_fits, 1)) as pool:
+            for done in [pool.submit(*job) for job in jobs]:
+                done.result()
+        rows.unpersist()
+    if explained and folds and not ML.is_bundle(spark, bundle):
+        ML.ModelBundle(None, [None] * plan.calibration_folds, tuple(plan.features), ML.bundle_info(plan)).save_manifest(bundle)
+
+
+def read_cross_validation(spark: SparkSession, base: str, plan: ML.TrainingPlan = ML.TrainingPlan()) -> DataFrame:
+    """Rows and exact AUC of each cross-validation fold of the model in ``base``."""
+    return spark.read.parquet(*[f"{base}/cross_validation/fold{i}/result" for i in range(plan.cv_folds)])
+
+
 def train_bundle(spark: SparkSession, root: str, plan: ML.TrainingPlan = ML.TrainingPlan(), as_of=AS_OF,
                  base: str | None = None) -> dict:
-    """Train, evaluate, explain and save the model bundle under ``base``; return the metrics record."""
+    """Fit what ``base`` lacks, evaluate, explain and report the model bundle; return the metrics record."""
     base = base or model_dir(spark, root)
-    data = materialise_matrix(spark, root, f"{base}/tables", as_of)
-    keyed = data.select("client_id", "bon_payeur")
-    split = S.stratified_split(keyed, plan.test_share, plan.seed).select("client_id", "is_test")
-    cv = S.stratified_folds(keyed, plan.cv_folds, plan.seed).select("client_id", F.col("fold").alias("cv_fold"))
-    train_keys = keyed.join(split.where(~F.col("is_test")), "client_id").drop("is_test")
-    cal = S.stratified_folds(train_keys, plan.calibration_folds, plan.seed).select("client_id", F.col("fold").alias("cal_fold"))
-    table = data.join(split, "client_id").join(cv, "client_id").join(cal, "client_id", "left")
-    ML.assemble(table, plan.features).write.mode("overwrite").parquet(f"{base}/training_rows")
-    rows = spark.read.parquet(f"{base}/training_rows").cache()
-    train, test = rows.where(~F.col("is_test")), rows.where(F.col("is_test"))
-
-    with ThreadPoolExecutor(max_workers=max(plan.parallel_fits, 2)) as pool:
-        final_f = pool.submit(lambda: plan.final.estimator().fit(train))
-        cv_f = pool.submit(ML.cross_validate, rows, plan.cv, "cv_fold", plan.cv_folds, pool,
-                           lambda scored, i: (i, scored.count(), _exact_auc(scored)))
-        folds = ML.fit_calibrated(train, plan.final, "cal_fold", plan.calibration_folds, pool)
-        explained = final_f.result()
-        cv_rows = cv_f.result()
-
-    bundle = ML.ModelBundle(explained, folds, tuple(plan.features), ML.bundle_info(plan))
-    bundle.save(f"{base}/bundle")
-    spark.createDataFrame(cv_rows, "fold int, n_rows bigint, auc double").write.mode("overwrite").parquet(f"{base}/report/cv")
+    fit_parts(spark, root, base, plan, as_of, explained=True, folds=True, cross_validation=True)
+    bundle = ML.ModelBundle.load(f"{base}/bundle")
+    test = training_rows(spark, root, base, plan, as_of).where(F.col("is_test"))
+    cv_rows = read_cross_validation(spark, base, plan).select("fold", "n_rows", "auc").collect()
 
     scored = bundle.calibrated_probability(test, "proba").select("client_id", "proba", "bon_payeur").cache()
     auc = _exact_auc(scored)
@@ -136,7 +198,7 @@ def train_bundle(spark: SparkSession, root: str, plan: ML.TrainingPlan = ML.Trai
     if diff is not None and diff > 1e-9:
         raise RuntimeError(f"reloaded model predicts differently (max difference {diff})")
     scored.unpersist()
-    rows.unpersist()
+    _mark_ready(spark, base)
     return record
 
 
@@ -183,22 +245,38 @@ _LOADED: dict = {}
 
 
 def ensure_bundle(spark: SparkSession, root: str) -> tuple[ML.ModelBundle, str]:
-    """The saved bundle of ``root`` (trained first if none is complete) and its folder.
+    """The live bundle of ``root`` (fitted first if none is complete) and its folder.
 
-    Jobs started from several threads of one application train it once, and a
-    bundle loaded once is kept for the application: its folder name carries the
-    fingerprint of the inputs, so a kept bundle is never stale.
+    Jobs started from several threads of one application fit it once, and a
+    bundle loaded once is kept for the application.
     """
-    base = model_dir(spark, root)
-    key = (spark.sparkContext.applicationId, base)
     with _TRAINING_LOCK:
+        base = model_dir(spark, root)
+        key = (spark.sparkContext.applicationId, base)
         if key not in _LOADED:
             if not ML.is_bundle(spark, f"{base}/bundle"):
-                train_bundle(spark, root, base=base)
+                fit_parts(spark, root, base, explained=True, folds=True)
             _LOADED[key] = ML.ModelBundle.load(f"{base}/bundle")
     return _LOADED[key], base
 
 
+def ensure_explained(spark: SparkSession, root: str) -> tuple[ML.ModelBundle, str]:
+    """The live explained model alone, as a bundle without calibrated folds, and its folder."""
+    with _TRAINING_LOCK:
+        base = model_dir(spark, root)
+        fit_parts(spark, root, base, explained=True)
+    return ML.ModelBundle(GBTClassificationModel.load(f"{base}/bundle/explained"), []), base
+
+
+def ensure_report(spark: SparkSession, root: str) -> str:
+    """Folder of the live model with its report, trained and evaluated first if need be."""
+    with _TRAINING_LOCK:
+        base = model_dir(spark, root)
+        if not _ready(spark, base):
+            train_bundle(spark, root, base=base)
+    return base
+
+
 # Jobs (spark, root) -> DataFrame ------------------------------------------------------------
 
 def build_feature_matrix(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
@@ -227,16 +305,20 @@ def write_feature_tables_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_credit_model(spark: SparkSession, root: str) -> DataFrame:
-    """Train the calibrated model and return its metrics record (one row)."""
-    base = model_dir(spark, root)
-    record = train_bundle(spark, root, base=base)
+    """Train the next version of the calibrated model, make it live and return its metrics record (one row)."""
+    with _TRAINING_LOCK:
+        version = live_version(spark, root)
+        folder = output_dir(spark, root, "model")
+        record = train_bundle(spark, root, base=f"{folder}/v{version + _ready(spark, f'{folder}/v{version}')}")
     return spark.createDataFrame([record], METRICS_SCHEMA)
 
 
 def cross_validated_auc(spark: SparkSession, root: str) -> DataFrame:
     """AUC per cross-validation fold with their mean and population standard deviation."""
-    _, base = ensure_bundle(spark, root)
-    cv = spark.read.parquet(f"{base}/report/cv")
+    with _TRAINING_LOCK:
+        base = model_dir(spark, root)
+        fit_parts(spark, root, base, cross_validation=True)
+    cv = read_cross_validation(spark, base)
     stats = cv.agg(F.avg("auc").alias("m"), F.stddev_pop("auc").alias("s"))
     return cv.select("fold", "n_rows", "auc", stats.select("m").scalar().alias("auc_mean"),
                      stats.select("s").scalar().alias("auc_std"))
@@ -250,7 +332,8 @@ def _scored_matrix(spark, root):
 
 def fit_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
     """Uncalibrated good-payment probability of the fitted explained model on every client."""
-    bundle, base, feats = _scored_matrix(spark, root)
+    bundle, base = ensure_explained(spark, root)
+    feats = scan_training_set_at(spark, f"{base}/tables")
     scored = ML.good_payer_probability(bundle.explained, ML.assemble(feats, bundle.features), "raw_proba")
     return scored.select("client_id", "bon_payeur", "raw_proba")
 
@@ -263,7 +346,8 @@ def predict_probability(spark: SparkSession, root: str) -> DataFrame:
 
 def shap_values_job(spark: SparkSession, root: str) -> DataFrame:
     """Per-client attributions in log-odds, base value and margin of the explained model."""
-    bundle, base, feats = _scored_matrix(spark, root)
+    bundle, base = ensure_explained(spark, root)
+    feats = scan_training_set_at(spark, f"{base}/tables")
     ens = ensemble_of(spark, base, bundle)
     return shap_values(feats, ens, list(bundle.features), ["client_id"])
 
@@ -284,7 +368,7 @@ def model_bundle_io(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_model_report(spark: SparkSession, root: str) -> DataFrame:
     """Read back the written report: metrics with the ten most important features."""
-    _, base = ensure_bundle(spark, root)
+    base = ensure_report(spark, root)
     metrics, importance = read_report(spark, f"{base}/report")
     top = importance.where(F.col("rank") <= 10)
     m = metrics.limit(1)
@@ -293,7 +377,8 @@ def publish_model_report(spark: SparkSession, root: str) -> DataFrame:
 
 def model_summary(spark: SparkSession, root: str) -> DataFrame:
     """Model type, feature count, score range, metrics and the ten most important features."""
-    bundle, base = ensure_bundle(spark, root)
+    base = ensure_report(spark, root)
+    bundle, _ = ensure_bundle(spark, root)
     metrics, importance = read_report(spark, f"{base}/report")
     top = importance.where(F.col("rank") <= 10).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("rank", "feature"))), lambda e: e["feature"]).alias("top_features"))

@@ -38,30 +38,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
-
-
-def fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A short hash of the files under ``paths`` (name, size, modification time).
-
-    Listing uses the Hadoop file system of each path, so it works for any
-    store Spark reads; no file content is read.
-    """
-    import hashlib
-
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    h = hashlib.sha1()
-    for p in sorted(paths):
-        hpath = jvm.org.apache.hadoop.fs.Path(p)
-        fs = hpath.getFileSystem(conf)
-        if not fs.exists(hpath):
-            h.update(f"{p}:absent".encode())
-            continue
-        files = fs.listFiles(hpath, True)
-        entries = []
-        while files.hasNext():
-            st = files.next()
-            entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-        for e in sorted(entries):
-            h.update(e.encode())
-    return h.hexdigest()[:12]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lendspark.operators import requests as R
 from lendspark.plans.model import ensure_bundle
 from lendspark.plans.scoring import RESULT_COLUMNS, score_request_items
+from lendspark.session import output_dir
 from lendspark.sources.tables import stream_table
 from lendspark.streaming.sinks import read_batches, write_batch
 
@@ -44,8 +45,8 @@ def start_scoring_stream(spark: SparkSession, source: DataFrame, out: str, bundl
 def stream_scoring(spark: SparkSession, root: str, run_time="2024-08-01 00:00:00") -> DataFrame:
     """Run the scoring stream over the request table until caught up; return all results so far."""
     bundle, base = ensure_bundle(spark, root)
-    # Results belong to the model that produced them: the stream state lives in the model folder.
-    out = f"{base}/stream_scoring"
+    # The stream's state outlives model versions: a new one scores only what arrives later.
+    out = output_dir(spark, root, "stream_scoring")
     q = start_scoring_stream(spark, stream_table(spark, root, "scoring_requests"), out, bundle, base, run_time)
     q.awaitTermination()
     res = read_batches(spark, f"{out}/results")

@@ -31,7 +31,7 @@ def test_metrics_laws(spark, trained):
     assert rec["tn"] + rec["fp"] + rec["fn"] + rec["tp"] == math.ceil(0.2 * n)
     assert 0 <= rec["auc_roc"] <= 1 and 0 <= rec["brier_score"] <= 1
     assert rec["auc_roc"] > 0.6
-    cv = spark.read.parquet(f"{base}/report/cv").toPandas()
+    cv = PM.read_cross_validation(spark, base).toPandas()
     assert sorted(cv.fold) == [0, 1, 2, 3, 4] and cv.n_rows.sum() == n
 
 
