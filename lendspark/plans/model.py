@@ -409,7 +409,7 @@ def feature_label_correlation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_report_io(spark: SparkSession, root: str) -> DataFrame:
-    """Write the stored-score metrics and importance, read importance back (empty if absent)."""
+    """Write the stored-score metrics and importance and read both back; return the importance (empty if absent)."""
     from lendspark.operators import factors as FA
 
     scores, clients = load(spark, root, "model_scores"), load(spark, root, "borrowers")
@@ -418,6 +418,8 @@ def model_report_io(spark: SparkSession, root: str) -> DataFrame:
     importance = FA.global_importance(scores)
     write_json_lines(metrics, f"{base}/metrics")
     write_csv(importance, f"{base}/importance")
+    if read_json_lines(spark, f"{base}/metrics", metrics.schema).exceptAll(metrics).limit(1).count():
+        raise RuntimeError("metrics read back differ from what was written")
     schema = T.StructType([T.StructField("model_version", T.StringType()), *IMPORTANCE_SCHEMA.fields])
     p = f"{base}/importance"
     return read_csv(spark, p, schema) if path_exists(spark, p) else spark.createDataFrame([], schema)

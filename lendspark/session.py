@@ -18,13 +18,17 @@ _LOCAL_DIRS: dict[int, str] = {}
 def work_dir(spark: SparkSession) -> str:
     """The shared folder where jobs write tables, models and stream checkpoints.
 
-    It is the cluster's ``spark.checkpoint.dir``, read from the session.  Only
-    when the session names none (a local run) is a private folder created once
-    per application and used as the checkpoint directory.
+    It is the cluster's ``spark.checkpoint.dir``, read from the session, or
+    else the folder given to ``setCheckpointDir``.  Only a local session
+    without either gets a private folder, once per application; a session on a
+    cluster then gets a ``RuntimeError``, as its executors could not see it.
     """
     sc = spark.sparkContext
     current = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getConf().get(_CHECKPOINT_KEY, None)
+    current = current or sc.getCheckpointDir()
     if not current:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError(f"{_CHECKPOINT_KEY} must name a folder that all executors share")
         key = id(sc)
         if key not in _LOCAL_DIRS:
             _LOCAL_DIRS[key] = tempfile.mkdtemp(prefix="lendspark-")

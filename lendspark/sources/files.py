@@ -10,16 +10,20 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Write delimited text with a header, replacing what ``path`` held.
 
     Doubles are written with Java's shortest round-trip text, so reading them
-    back with a declared schema gives the same values.
+    back with a declared schema gives the same values.  Blanks around text are
+    kept; empty text is written in quotes, NULL as nothing.
     """
     (df.write.mode("overwrite").option("header", True).option("escape", '"')
-       .option("emptyValue", "").csv(path))
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read delimited text with a header and a declared schema (no inference)."""
+    """Read delimited text with a header and a declared schema (no inference).
+
+    A field with nothing in it is NULL; one that is quoted and empty is empty text.
+    """
     return (spark.read.schema(schema).option("header", True).option("mode", "FAILFAST")
-            .option("escape", '"').csv(path))
+            .option("escape", '"').option("nullValue", "\0").csv(path))
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:

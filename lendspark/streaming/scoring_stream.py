@@ -8,6 +8,8 @@ rows and writes results and quarantine to batch-keyed folders.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,8 +44,12 @@ def start_scoring_stream(spark: SparkSession, source: DataFrame, out: str, bundl
             .trigger(availableNow=True).start())
 
 
-def stream_scoring(spark: SparkSession, root: str, run_time="2024-08-01 00:00:00") -> DataFrame:
-    """Run the scoring stream over the request table until caught up; return all results so far."""
+def stream_scoring(spark: SparkSession, root: str, run_time=None) -> DataFrame:
+    """Run the scoring stream over the request table until caught up; return all results so far.
+
+    New results carry ``run_time``, by default the time at the start of this run.
+    """
+    run_time = run_time or dt.datetime.now(dt.timezone.utc)
     bundle, base = ensure_bundle(spark, root)
     # The stream's state outlives model versions: a new one scores only what arrives later.
     out = output_dir(spark, root, "stream_scoring")
