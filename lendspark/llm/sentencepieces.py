@@ -28,7 +28,7 @@ class MergeEncoder:
     taken should they differ.
     """
 
-    def __init__(self, model_file: str, remember: int = 1_000_000):
+    def __init__(self, model_file: str, remember: int = 500_000):
         from sentencepiece import SentencePieceProcessor
 
         self.library = lib = SentencePieceProcessor(model_file=model_file)
