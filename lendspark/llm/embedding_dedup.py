@@ -40,7 +40,7 @@ def _group_links(close: np.ndarray, size: int, a: np.ndarray, b: np.ndarray) ->
 
 
 def link_embeddings(
-    embeddings: DataFrame, threshold: float = 0.95, cell_rows: int = 1000, most_cells: int = 1024, fit_rows: int = 50_000
+    embeddings: DataFrame, threshold: float = 0.95, cell_rows: int = 5000, most_cells: int = 1024, fit_rows: int = 50_000
 ) -> DataFrame:
     """Return ``vec_id, n_links, component_id, kept`` for every row of ``vec_id, embedding``.
 
@@ -138,17 +138,20 @@ def _compare(distinct: DataFrame, rows: int, threshold: float, cell_rows: int, m
         frame = frame.sort_values("id", ignore_index=True)
         units = np.frombuffer(b"".join(frame["unit"]), np.float64).reshape(len(frame), -1)
         copies, home, own = (frame[c].to_numpy() for c in ("copies", "home", "own"))
-        links, root = np.zeros(len(frame), np.int64), np.arange(len(frame))
+        links = np.zeros(len(frame), np.int64)
         a, b = np.flatnonzero(own == frame["low"].iloc[0]), np.flatnonzero(own == frame["high"].iloc[0])
-        close = units[a] @ units[b].T >= threshold
-        # Two visitors meet in the home cell of one of them.
-        close &= home[a][:, None] | home[b][None]
-        if frame["low"].iloc[0] == frame["high"].iloc[0]:
-            np.fill_diagonal(close, False)
-            links[a] = close @ copies[b]
-        else:
-            links[a] = close @ copies[b]
-            links[b] = copies[a] @ close
+        same = frame["low"].iloc[0] == frame["high"].iloc[0]
+        close = np.empty((len(a), len(b)), bool)
+        for at in range(0, len(a), 500):
+            some = a[at : at + 500]
+            # Two visitors meet in the home cell of one of them.
+            near = (units[some] @ units[b].T >= threshold) & (home[some][:, None] | home[b][None])
+            if same:
+                near &= some[:, None] != b[None]
+            close[at : at + 500] = near
+            links[some] += near @ copies[b]
+            if not same:
+                links[b] += copies[some] @ near
         root = _group_links(close, len(frame), a, b)
         hit = links > 0
         ids = frame["id"].to_numpy()
