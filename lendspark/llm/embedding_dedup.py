@@ -25,18 +25,31 @@ def _centres(vectors: DataFrame, cells: int, fit_rows: int) -> np.ndarray:
     return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
 
 
-def _group_links(close: np.ndarray, size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Smallest index that each of ``size`` rows reaches by the pairs ``a[i], b[j]`` where ``close``."""
-    i, j = np.nonzero(close)
-    left, right = a[i], b[j]
-    root = np.arange(size)
+def _near_pairs(left: np.ndarray, right: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the unit vectors of ``left`` and ``right`` whose cosine reaches ``threshold``.
+
+    Single precision settles all pairs but those within its rounding error of
+    the threshold; double precision decides these.
+    """
+    error = (left.shape[1] + 4) * 2.0**-23
+    cosine = left.astype(np.float32) @ right.astype(np.float32).T
+    i, j = np.divmod(np.flatnonzero(cosine >= threshold - error), len(right))
+    unsure = np.flatnonzero(cosine[i, j] < threshold + error)
+    near = np.ones(len(i), bool)
+    for at in range(0, len(unsure), 50_000):
+        some = unsure[at : at + 50_000]
+        near[some] = np.einsum("nd,nd->n", left[i[some]], right[j[some]]) >= threshold
+    return i[near], j[near]
+
+
+def _join_groups(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Merge in ``root``, each row's smallest known fellow, the groups of every ``left[i]`` and ``right[i]``."""
     while len(open_ := np.flatnonzero(root[left] != root[right])):
         left, right = left[open_], right[open_]
         high, low = np.maximum(root[left], root[right]), np.minimum(root[left], root[right])
         np.minimum.at(root, high, low)
         while len(moved := np.flatnonzero(root[root] != root)):
             root[moved] = root[root[moved]]
-    return root
 
 
 def link_embeddings(
@@ -128,31 +141,36 @@ def _compare(distinct: DataFrame, rows: int, threshold: float, cell_rows: int, m
             )
 
     placed = stage(distinct.select("vector", "id", "copies").mapInArrow(assign, "cell int, home boolean, id long, copies long, unit binary"), "cells")
-    counts = placed.groupBy("cell").agg(F.ceil(F.count("*") / (2 * cell_rows)).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    parts = placed.join(F.broadcast(counts), "cell").withColumn("own", own)
-    parts = parts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    parts = parts.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
+    # Those at home in a cell meet each other and its visitors; visitors meet in the home cell of one of them.
+    counts = placed.groupBy("cell").agg(
+        F.ceil(F.count_if("home") / cell_rows).cast("int").alias("homes"),
+        F.ceil(F.count_if(~F.col("home")) / (2 * cell_rows)).cast("int").alias("guests"),
+    )
+    parts = placed.join(F.broadcast(counts.where("homes > 0")), "cell")
+    number = F.xxhash64("id")
+    own = F.when(F.col("home"), F.pmod(number, "homes")).otherwise(F.col("homes") + F.pmod(number, "guests")).cast("int")
+    last = F.when(F.col("home"), F.col("homes") + F.col("guests")).otherwise(F.col("homes")) - 1
+    parts = parts.select("cell", "id", "copies", "unit", own.alias("own"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
+    parts = parts.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")).drop("other")
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("id", ignore_index=True)
         units = np.frombuffer(b"".join(frame["unit"]), np.float64).reshape(len(frame), -1)
-        copies, home, own = (frame[c].to_numpy() for c in ("copies", "home", "own"))
-        links = np.zeros(len(frame), np.int64)
-        a, b = np.flatnonzero(own == frame["low"].iloc[0]), np.flatnonzero(own == frame["high"].iloc[0])
-        same = frame["low"].iloc[0] == frame["high"].iloc[0]
-        close = np.empty((len(a), len(b)), bool)
+        copies, own, low, high = (frame[c].to_numpy() for c in ("copies", "own", "low", "high"))
+        links, root = np.zeros(len(frame), np.int64), np.arange(len(frame))
+        a, b = np.flatnonzero(own == low), np.flatnonzero(own == high)
+        same = low[0] == high[0]
         for at in range(0, len(a), 500):
             some = a[at : at + 500]
-            # Two visitors meet in the home cell of one of them.
-            near = (units[some] @ units[b].T >= threshold) & (home[some][:, None] | home[b][None])
+            # Within a block each pair is met once, from its earlier row.
+            others = b[at:] if same else b
+            i, j = _near_pairs(units[some], units[others], threshold)
+            left, right = some[i], others[j]
             if same:
-                near &= some[:, None] != b[None]
-            close[at : at + 500] = near
-            links[some] += near @ copies[b]
-            if not same:
-                links[b] += copies[some] @ near
-        root = _group_links(close, len(frame), a, b)
+                left, right = left[left < right], right[left < right]
+            np.add.at(links, left, copies[right])
+            np.add.at(links, right, copies[left])
+            _join_groups(root, left, right)
         hit = links > 0
         ids = frame["id"].to_numpy()
         return pd.DataFrame({"id": ids[hit], "root": ids[root[hit]], "links": links[hit]})
