@@ -23,10 +23,14 @@ def build_feature_matrix(clients: DataFrame, tx: DataFrame, telco: DataFrame, as
     then left-joined, so the large table is shuffled once, by ``tx_id``, and
     orphan clients drop out at the client-sized join.
     """
+    return join_features(clients, transaction_features(tx, as_of), telco, telco_maxima)
+
+
+def join_features(clients: DataFrame, tx_features: DataFrame, telco: DataFrame, telco_maxima=None) -> DataFrame:
+    """The matrix of :func:`build_feature_matrix` from transaction features that are already at client grain."""
     prof = client_features(clients, keep=(LABEL,))
-    txf = transaction_features(tx, as_of)
     tel = telco_features(telco, telco_maxima)
-    joined = prof.join(txf, "client_id", "left").join(tel, "client_id", "left")
+    joined = prof.join(tx_features, "client_id", "left").join(tel, "client_id", "left")
     return joined.select("client_id", *[zero_fill(F.col(c)).alias(c) for c in FEATURES],
                          F.col(LABEL).cast("int").alias(LABEL))
 

@@ -1,25 +1,24 @@
 """Incremental upkeep of the feature table as transactions arrive.
 
-Arrivals are loads keyed by the day they reached the platform (``recu_le``).
-Each load lands its rows in a transaction store (one folder per load day,
-replaced on rerun), then recomputes features only for the clients it touched
-from their stored history, and appends those rows to an upsert log.  The
-current table keeps each client's row from its latest load, which equals a
-full rebuild.  The last load day applied is recorded, so a rerun applies
-nothing twice.
+Arrivals are applied load by load, in the order in which they reached the
+platform (``recu_le``).  Each load lands its rows in a transaction store and
+recomputes the transaction features of only the clients it touched.  A run
+ends by merging these updates into the stored feature table by ``client_id``,
+with each client's current profile and telecom usage, so that the table equals
+a full rebuild.  The latest ``recu_le`` applied is recorded with every load: a
+rerun takes only what arrived since, also later on the same day.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendspark.functions.dates import utc_day
 from lendspark.operators import matrix as M
-from lendspark.operators.telco import telco_maxima
-from lendspark.operators.transactions import DEFAULT_AS_OF
+from lendspark.operators.transactions import DEFAULT_AS_OF, FEATURE_COLUMNS, transaction_features
 from lendspark.plans._common import load
 from lendspark.session import output_dir
 from lendspark.sources.files import path_exists
@@ -29,53 +28,68 @@ UPSERT_COLUMNS = ("client_id", "nb_transactions_total", "montant_total_xof", "re
                   "regularite_mensuelle", "tendance_activite", "bon_payeur")
 
 
-def _last_applied(spark: SparkSession, base: str):
-    p = f"{base}/applied"
-    if not path_exists(spark, p):
+def last_applied(spark: SparkSession, base: str) -> tuple[int, int] | None:
+    """Number of the last load applied and its latest ``recu_le`` in microseconds; None before the first."""
+    if not path_exists(spark, f"{base}/applied"):
         return None
-    return spark.read.parquet(p).agg(F.max("load_day")).first()[0]
-
-
-def apply_load(spark: SparkSession, base: str, load_day, rows: DataFrame, clients: DataFrame, telco: DataFrame,
-               maxima: dict, as_of=DEFAULT_AS_OF) -> None:
-    """Land one load's rows and refresh the features of the clients it touched."""
-    tag = str(load_day)
-    rows.write.mode("overwrite").parquet(f"{base}/store/load_day={tag}")
-    touched = rows.select("client_id").distinct()
-    history = spark.read.parquet(f"{base}/store").drop("load_day").join(touched, "client_id", "left_semi")
-    who = clients.join(touched, "client_id", "left_semi")
-    fresh = M.build_feature_matrix(who, history, telco.join(touched, "client_id", "left_semi"), as_of, telco_maxima=maxima)
-    fresh.write.mode("overwrite").parquet(f"{base}/log/load_day={tag}")
-    spark.createDataFrame([(load_day,)], "load_day date").write.mode("append").parquet(f"{base}/applied")
-
-
-def current_table(spark: SparkSession, base: str) -> DataFrame:
-    """Each client's row from its latest load."""
-    log = spark.read.parquet(f"{base}/log")
-    w = Window.partitionBy("client_id").orderBy(F.col("load_day").desc())
-    return log.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "load_day")
-
-
-def upsert_client_features(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Build the table from the first load, then merge later loads day by day; return the current table."""
-    base = output_dir(spark, root, "upsert_features")
-    clients, tx, telco = (load(spark, root, n) for n in ("borrowers", "momo_tx", "telco_usage"))
-    m = telco_maxima(telco).first().asDict()
-    tx = tx.withColumn("_load", utc_day(F.col("recu_le")))
-    first_day = FIRST_LOAD_BEFORE - dt.timedelta(days=1)
-    last = _last_applied(spark, base)
-    if last is None:
-        initial = tx.where(F.col("_load") < F.lit(FIRST_LOAD_BEFORE)).drop("_load")
-        base_rows = M.build_feature_matrix(clients, initial, telco, as_of, telco_maxima=m)
-        initial.write.mode("overwrite").parquet(f"{base}/store/load_day={first_day}")
-        base_rows.write.mode("overwrite").parquet(f"{base}/log/load_day={first_day}")
-        spark.createDataFrame([(first_day,)], "load_day date").write.mode("append").parquet(f"{base}/applied")
-        last = first_day
-    later = tx.where(F.col("_load") > F.lit(last))
-    days = sorted(r[0] for r in later.select("_load").distinct().collect())  # one small row per arrival day
-    cached = later.cache()
-    for day in days:
-        rows = cached.where(F.col("_load") == F.lit(day)).drop("_load")
-        apply_load(spark, base, day, rows, clients, telco, m, as_of)
-    cached.unpersist()
-    return current_table(spark, base).select(*UPSERT_COLUMNS)
+    return tuple(spark.read.parquet(f"{base}/applied").agg(F.max("number"), F.max("arrived")).first())
+
+
+def apply_load(spark: SparkSession, base: str, number: int, rows: DataFrame, as_of=DEFAULT_AS_OF) -> None:
+    """Land one load's rows and refresh the transaction features of the clients it touched.
+
+    A load that was interrupted is applied again under the same number and
+    replaces what the first attempt wrote.
+    """
+    landed = f"{base}/store/load={number}"
+    rows.select(*FEATURE_COLUMNS, "recu_le").write.mode("overwrite").parquet(landed)
+    new = spark.read.parquet(landed)
+    history = new if number == 0 else spark.read.parquet(f"{base}/store").join(
+        new.select("client_id").distinct(), "client_id", "left_semi")
+    transaction_features(history, as_of).write.mode("overwrite").parquet(f"{base}/updates/load={number}")
+    arrived = F.coalesce(F.max(F.unix_micros("recu_le")), F.lit(0)).alias("arrived")
+    new.agg(F.lit(number).alias("number"), arrived).write.mode("append").parquet(f"{base}/applied")
+
+
+def _merge_updates(spark: SparkSession, base: str, number: int) -> DataFrame:
+    """Transaction features of every client after load ``number``, stored as the start of the next merge."""
+    merged = f"{base}/merged"
+    rows = spark.read.parquet(f"{base}/updates").where(F.col("load") <= number)
+    if path_exists(spark, merged):
+        earlier = spark.read.parquet(merged)
+        start = earlier.agg(F.max("load")).first()[0]
+        if start == number:
+            return earlier.where(F.col("load") == number).drop("load")
+        rows = rows.where(F.col("load") > start).unionByName(earlier.where(F.col("load") == start))
+    newest = rows.groupBy("client_id").agg(F.max("load").alias("load"))
+    rows.join(newest, ["client_id", "load"]).drop("load").write.mode("overwrite").parquet(f"{merged}/load={number}")
+    return spark.read.parquet(f"{merged}/load={number}")
+
+
+def upsert_client_features(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days_per_load: int = 1) -> DataFrame:
+    """Apply all transactions that arrived since the last run; return the current feature table.
+
+    The first load holds what arrived before June 2024, and rows without an
+    arrival time; later ones hold ``days_per_load`` arrival days each.  A
+    larger number works off a long backlog in fewer passes, with the same
+    result.  The stored table ``table`` has all 39 features.
+    """
+    base = output_dir(spark, root, "client_features")
+    tx = load(spark, root, "momo_tx").select(*FEATURE_COLUMNS, "recu_le")
+    day = utc_day(F.col("recu_le"))
+    if last_applied(spark, base) is None:
+        apply_load(spark, base, 0, tx.where(F.coalesce(day < F.lit(FIRST_LOAD_BEFORE), F.lit(True))), as_of)
+    number, arrived = last_applied(spark, base)
+    mark = F.timestamp_micros(F.lit(arrived))
+    # Others may have arrived in the same microsecond as the last row applied.
+    known = spark.read.parquet(f"{base}/store").where(F.col("recu_le") == mark).select("tx_id")
+    later = tx.where(F.col("recu_le") >= mark).join(known, "tx_id", "left_anti").withColumn("_day", day).cache()
+    days = sorted(r[0] for r in later.select("_day").distinct().collect())  # one small row per arrival day
+    for at in range(0, len(days), days_per_load):
+        number += 1
+        apply_load(spark, base, number, later.where(F.col("_day").between(days[at], days[at : at + days_per_load][-1])), as_of)
+    later.unpersist()
+    features = _merge_updates(spark, base, number)
+    table = M.join_features(load(spark, root, "borrowers"), features, load(spark, root, "telco_usage"))
+    table.write.mode("overwrite").parquet(f"{base}/table")
+    return spark.read.parquet(f"{base}/table").select(*UPSERT_COLUMNS)
