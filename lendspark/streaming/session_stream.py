@@ -1,10 +1,9 @@
 """Per-session decision counts maintained from a stream of the decision log.
 
 Events are de-duplicated on ``event_id`` in the state store.  Each micro-batch
-writes a partial summary per touched session: counts, first and last time,
-and the number of (session, request) pairs not seen in earlier batches.  All
-parts are additive, so the current summary is one aggregation over the parts,
-equal to the batch summary without re-reading history.
+adds its counts, and the (session, request) pairs not seen before, to the rows
+of the sessions it touched and writes these rows to a batch-keyed upsert log.
+The current summary keeps each session's row from its latest batch.
 """
 
 from __future__ import annotations
@@ -16,10 +15,12 @@ from lendspark.operators.dashboard import APPROVED, REFUSED
 from lendspark.session import output_dir
 from lendspark.sources.tables import stream_table
 from lendspark.streaming.sinks import read_batches, write_batch
+from lendspark.streaming.transaction_stream import current_rows
 
 
 def _handle(spark: SparkSession, out: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         pairs = batch.select("session_id", "request_id").distinct()
         seen = read_batches(spark, f"{out}/pairs")
         if seen is not None:
@@ -34,26 +35,31 @@ def _handle(spark: SparkSession, out: str):
             F.count_if(F.col("decision") == REFUSED).alias("refused"),
             F.min("logged_at").alias("first_at"), F.max("logged_at").alias("last_at"),
         ).join(new_requests, "session_id", "left").fillna(0, ["requests"])
-        write_batch(part, f"{out}/parts", batch_id)
+        known = read_batches(spark, f"{out}/sessions")
+        if known is not None:
+            known = current_rows(known.where(F.col("batch_id") < batch_id), "session_id")
+            part = part.unionByName(known.join(batch.select("session_id").distinct(), "session_id", "left_semi"))
+        write_batch(add_up(part), f"{out}/sessions", batch_id)
         pairs.unpersist()
+        batch.unpersist()
 
     return handle
 
 
-def current_summary(parts: DataFrame) -> DataFrame:
-    """Combine the additive per-batch parts into one row per session."""
-    agg = parts.groupBy("session_id").agg(
+def add_up(parts: DataFrame) -> DataFrame:
+    """Combine partial counts into one row per session."""
+    return parts.groupBy("session_id").agg(
         F.sum("events").cast("long").alias("events"), F.sum("requests").cast("long").alias("requests"),
         F.sum("approved").cast("long").alias("approved"), F.sum("refused").cast("long").alias("refused"),
         F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
-    return agg.withColumn("approval_rate", F.col("approved") / F.col("events"))
 
 
 def stream_session_monitor(spark: SparkSession, root: str) -> DataFrame:
     """Run the session stream over the decision log until caught up; return the current summary."""
-    out = output_dir(spark, root, "stream_sessions")
+    out = output_dir(spark, root, "session_monitor")
     stream = stream_table(spark, root, "decision_log").dropDuplicates(["event_id"])
     q = (stream.writeStream.foreachBatch(_handle(spark, out)).option("checkpointLocation", f"{out}/checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    return current_summary(read_batches(spark, f"{out}/parts"))
+    sessions = current_rows(read_batches(spark, f"{out}/sessions"), "session_id")
+    return sessions.withColumn("approval_rate", F.col("approved") / F.col("events"))
