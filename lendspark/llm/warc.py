@@ -155,7 +155,9 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 1000, archive
                     frames.append(writer.compress(_record(r["page_id"], r["url"], r["payload"], digest, r["original"])))
                 yield pa.RecordBatch.from_arrays([pa.array(frames, pa.binary())], ["frame"])
 
-    frames = pages.join(revisits, "page_id", "left").repartition(int(archives), "page_id").mapInArrow(pack, "frame binary")
+    # Dealt to the archives before the join, the payloads are shuffled only once.
+    pages, revisits = (rows.repartition(int(archives), "page_id") for rows in (pages, revisits))
+    frames = pages.join(revisits, "page_id", "left").mapInArrow(pack, "frame binary")
     # The text writer writes the bytes as they are, each frame followed by a separator that readers skip.
     frames.select(F.col("frame").cast("string")).write.option("lineSep", SEPARATOR.decode("latin-1")).text(path)
 
