@@ -46,15 +46,21 @@ def find_parts(docs: DataFrame, min_value: int = 6) -> DataFrame:
 
     Positions are code points of the whole text, the end exclusive; matches
     of a kind are leftmost and do not overlap.  An ``assign`` match whose value
-    has fewer than ``min_value`` characters is dropped.  Null texts are empty.
+    has fewer than ``min_value`` characters is dropped.  Null texts are empty;
+    the matches of a row that is repeated as a whole are returned once.
     """
     text = F.coalesce("text", F.lit(""))
     all_kinds = F.concat(*[_matches(text, i, p, 2 * (k == "assign")) for i, (k, p) in enumerate(KINDS.items())])
-    rows = docs.select("doc_id", F.explode(all_kinds).alias("m")).select("doc_id", "m.*").where("len IS NOT NULL")
-    so_far = Window.partitionBy("doc_id", "kind").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    end = F.sum(F.col("gap").cast("long") + F.col("len")).over(so_far)
+    rows = docs.select("doc_id", F.xxhash64(text).alias("content"), F.explode(all_kinds).alias("m"))
+    in_order = Window.partitionBy("doc_id", "content", "kind").orderBy("place")
+    first_copy = F.coalesce(F.lag("place").over(in_order) < F.col("place"), F.lit(True))
+    step = F.when(F.col("first_copy"), F.col("gap").cast("long") + F.col("len")).otherwise(0)
     return (
-        rows.withColumn("end", end)
+        rows.select("doc_id", "content", "m.*")
+        .where("len IS NOT NULL")
+        .withColumn("first_copy", first_copy)
+        .withColumn("end", F.sum(step).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .where("first_copy")
         .where((F.col("kind") != 0) | (F.col("value") >= min_value))
         .select("doc_id", "kind", (F.col("end") - F.col("len")).alias("start"), "end")
     )
@@ -91,7 +97,8 @@ def scan_secrets(docs: DataFrame, reach: int = 500) -> DataFrame:
     ``n_access``, ``n_hex``), ``base`` (base spans) and ``spans`` (those and the
     linked weak parts), written ``kind:start:end`` by start and joined by
     commas.  A text without credentials, an empty text and a null text give
-    zeros and empty lists.  Columns other than ``doc_id`` and ``text`` are ignored.
+    zeros and empty lists; repeated rows are each returned with the same result.
+    Columns other than ``doc_id`` and ``text`` are ignored.
     """
     parts = stage(find_parts(docs), "credential-parts")
     base = parts.where(F.col("kind") < len(BASE))
