@@ -48,15 +48,16 @@ def exact_rank(df: DataFrame, part_cols: list[str], order: list[Column], rank_co
 
 
 def prefix_sums(df: DataFrame, part_cols: list[str], value_col: str, sum_cols: list[str], inclusive: bool,
-                buckets: int = 1024) -> DataFrame:
+                buckets: int = 1024, spread_by: str | None = None) -> DataFrame:
     """Running sums of ``sum_cols`` in increasing ``value_col`` within ``part_cols``.
 
     ``df`` must hold one row per (part, value) -- aggregate first.  Values are
     expected in [0, 1]; others fall in the first or last bucket, which keeps
     the bucket order monotone.  Adds ``cum_<c>`` for each column, including
-    the current row when ``inclusive``.
+    the current row when ``inclusive``.  For other values, ``spread_by`` names
+    a number in [0, 1] that never falls as ``value_col`` rises.
     """
-    b = F.least(F.greatest(F.floor(F.col(value_col) * F.lit(buckets)), F.lit(0)), F.lit(buckets - 1)).cast("int")
+    b = F.least(F.greatest(F.floor(F.col(spread_by or value_col) * F.lit(buckets)), F.lit(0)), F.lit(buckets - 1)).cast("int")
     rows = df.withColumn("_bucket", b)
     totals = rows.groupBy(*part_cols, "_bucket").agg(*[F.sum(c).alias(f"_bt_{c}") for c in sum_cols])
     wb = Window.partitionBy(*part_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

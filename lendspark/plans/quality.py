@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendspark.operators import narrative as N
 from lendspark.operators import quality as Q
+from lendspark.operators import repair
 from lendspark.operators import transactions as X
 from lendspark.operators.matrix import FEATURES
 from lendspark.plans._common import load
@@ -117,6 +119,20 @@ def ingest_transactions(spark: SparkSession, root: str, out: str | None = None)
                        "recu_le")
 
 
+def repair_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Every transaction with repaired day, type and client id, and the names of its repairs.
+
+    The repaired table and a repair log (``tx_id``, column, old and new value)
+    are written, both replaced on each run.
+    """
+    base = output_dir(spark, root, "repair_transactions")
+    repaired = repair.repair_transactions(load(spark, root, "momo_tx"), load(spark, root, "borrowers"))
+    repaired.write.mode("overwrite").parquet(f"{base}/transactions")
+    back = spark.read.schema(repaired.schema).parquet(f"{base}/transactions")
+    back.select("tx_id", F.inline("log")).drop("repair").write.mode("overwrite").parquet(f"{base}/log")
+    return back.select("tx_id", "client_id", "date", "type_tx", "montant_xof", F.col("log.repair").alias("repairs"))
+
+
 def backtest_feature_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Activity features at each month end, using only rows dated up to that day."""
     months = []

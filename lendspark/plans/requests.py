@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lendspark.operators import matrix as M
 from lendspark.operators import requests as R
+from lendspark.operators import serving_skew
 from lendspark.operators import short_forms as SF
 from lendspark.operators import transactions as X
 from lendspark.plans._common import load
@@ -51,6 +52,22 @@ def request_features(spark: SparkSession, root: str) -> DataFrame:
     return R.request_features(checked.where(F.col("valid")))
 
 
+def serving_skew_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per model feature, how the values estimated from requests differ from the same clients' measured ones.
+
+    The pairs are written once, as the report reads them several times.
+    """
+    checked = R.validate_requests(R.decode_requests(load(spark, root, "scoring_requests")))
+    valid = checked.where(F.col("valid")).withColumn("client_id", R.client_id_of(F.col("item")))
+    served = R.request_features(valid, ("client_id",))
+    measured = M.build_feature_matrix(load(spark, root, "borrowers"), load(spark, root, "momo_tx"),
+                                      load(spark, root, "telco_usage"), X.DEFAULT_AS_OF)
+    pairs = serving_skew.pair_features(served, measured)
+    path = output_dir(spark, root, "serving_skew", "pairs")
+    pairs.write.mode("overwrite").parquet(path)
+    return serving_skew.serving_skew_report(spark.read.schema(pairs.schema).parquet(path))
+
+
 def batch_summary(spark: SparkSession, root: str) -> DataFrame:
     """Item counts and acceptance per batch delivery."""
     return R.batch_summary(load(spark, root, "scoring_requests"))
