@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -47,70 +48,32 @@ def document_frequency(docs: DataFrame, words: set[str]) -> dict[str, int]:
     return {r["word"]: r["n"] for r in found.collect()}
 
 
-def latent_space(passages: DataFrame, weight: dict[str, float], rank: int, tasks: int = 8, seed: int = 3) -> dict[str, np.ndarray]:
-    """Latent vector of each word of ``weight``: a randomised SVD of the TF-IDF matrix of ``passages``.
-
-    The matrix stays distributed.  Two passes over its rows multiply it and its
-    transpose with a thin matrix; each task sends one product of words x
-    (``rank`` + 10) numbers.
-    """
-    place = {w: i for i, w in enumerate(sorted(weight))}
-    scale = np.array([weight[w] for w in sorted(weight)])
-    width = min(rank + 10, len(place))
-    if not width:
-        return {}
-
-    def product(thin: np.ndarray) -> np.ndarray:
-        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros_like(thin)
-            for batch in batches:
-                for text in batch.column("text").to_pylist():
-                    counts = Counter(place[w] for w in words_of(text) if w in place)
-                    if counts:
-                        at = np.array(list(counts))
-                        row = np.array(list(counts.values())) * scale[at]
-                        row /= np.linalg.norm(row)
-                        total[at] += row[:, None] * (row @ thin[at])
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["part"])
-
-        parts = passages.select("text").repartition(tasks).mapInArrow(multiply, "part binary").toLocalIterator()
-        return sum((np.frombuffer(r["part"]).reshape(thin.shape) for r in parts), np.zeros_like(thin))
-
-    start = np.random.default_rng(seed).standard_normal((len(place), width))
-    basis, _ = np.linalg.qr(product(start))
-    values, vectors = np.linalg.eigh(basis.T @ product(basis))
-    top = np.argsort(values)[::-1][:rank]
-    space = (basis @ vectors[:, top]) * scale[:, None]
-    return {w: space[i].astype(np.float32) for w, i in place.items()}
-
-
 def find_benchmark_passages(
     docs: DataFrame,
     benchmark: DataFrame,
     overlap: float = 0.7,
     answer_overlap: float = 0.5,
-    nearness: float = 0.4,
-    coverage: float = 0.25,
-    rank: int = 256,
-    common_share: float = 0.1,
     window: int = 40,
     items_at_once: int = 5000,
 ) -> DataFrame:
     """Return ``doc_id, item_ids, overlap`` for every document.
 
-    Every text is read in windows of ``window`` words, each overlapping half of
-    the next, items in equal pieces of at most that length.  Windows and pieces
-    meet in a latent space.  For pairs with a cosine of at least ``nearness``, in
-    which the window holds ``coverage`` of the piece's weight, the words around the window must have
-    ``overlap`` of the item's words in order, and ``answer_overlap`` of its last
-    quarter, where the answer stands.  ``item_ids`` lists the items found,
-    ascending; ``overlap`` is the largest share of an item's words, 0 if none is found.
-
-    Inverse document frequencies come from all documents.  Words in over
-    ``common_share`` of them don't count towards the cosine, except for an item's
-    rarest eight.  The benchmark is searched in groups of ``items_at_once``, the
-    only part that goes to every task.  Null and empty texts match nothing, as
-    do items without words; items that share an id are told apart by text.
+    An item is found where a stretch of the text has ``overlap`` of its words in
+    order, and ``answer_overlap`` of its last quarter, where the answer stands.
+    Stretches are ``window`` words longer than twice the item, or five times as
+    long as the item if that is less; each starts half a window after the last.
+    ``item_ids`` lists the items found, ascending; ``overlap`` is the largest share
+    of an item's words, 0 if none is found.
+
+    Only stretches that can't have enough of an item's words are passed over:
+    those with fewer than three of its rarest words, taken so many that the
+    others alone are too few.  How rare a word is, is estimated from a sample of the
+    documents; this affects the time taken, not what is found.
+
+    The benchmark is searched in groups of ``items_at_once``, the only part that
+    goes to every task.  Null and empty texts match nothing, as do items without
+    words; items that share an id are told apart by text.  An item of very few words is
+    found wherever they stand.
     """
     spark = docs.sparkSession
     ship_code(spark)
@@ -120,71 +83,87 @@ def find_benchmark_passages(
     group = F.pmod(F.xxhash64("text"), F.lit(groups))
     found = None
     for i in range(groups):
-        part = benchmark.where(group == i)
-        hits = _search(docs, part, overlap, answer_overlap, nearness, coverage, rank, common_share, window)
+        hits = _search(docs, benchmark.where(group == i), overlap, answer_overlap, window)
         found = hits if found is None else found.unionByName(hits)
     if groups == 1:
         return found
     return found.groupBy("doc_id").agg(F.array_sort(F.flatten(F.collect_list("item_ids"))).alias("item_ids"), F.max("overlap").alias("overlap"))
 
 
-def _search(docs, benchmark, overlap, answer_overlap, nearness, coverage, rank, common_share, window) -> DataFrame:
+class PassageFinder:
+    """Finds ``items``, pairs of an id and words, in texts; ``seen`` says how common a word is."""
+
+    def __init__(self, items: list[tuple[int, list[str]]], seen: dict[str, int], overlap: float, answer_overlap: float, window: int):
+        self.items, self.overlap, self.answer_overlap = items, overlap, answer_overlap
+        self.reach = [min(window, 3 * len(words)) for _, words in items]
+        self.place: dict[str, int] = {}
+        holders: list[list[int]] = []
+        least = []
+        for i, (_, words) in enumerate(items):
+            # Rounded down, so that no share of exactly ``overlap`` is missed.
+            needed = max(math.ceil(overlap * len(words) - 1e-9), 1)
+            least.append(min(needed, 3))
+            rare_first = sorted(words, key=lambda w: (seen.get(w, 0), w))
+            for word in set(rare_first[: len(words) - needed + least[i]]):
+                if self.place.setdefault(word, len(holders)) == len(holders):
+                    holders.append([])
+                holders[self.place[word]].append(i)
+        self.least = np.array(least, np.int64)
+        self.spans = np.array([2 * len(words) + r for (_, words), r in zip(items, self.reach, strict=True)], np.int64)
+        self.counts = np.array([len(h) for h in holders], np.int64)
+        self.starts = np.cumsum(self.counts) - self.counts
+        self.holders = np.array([i for h in holders for i in h], np.int64)
+
+    def stretches(self, words: list[str]) -> dict[int, set[int]]:
+        """For each item that ``words`` may hold, the starts of the windows to compare."""
+        place = self.place
+        marked = [(i, place[w]) for i, w in enumerate(words) if w in place]
+        if not marked:
+            return {}
+        at, word = np.array(marked).T
+        counts = self.counts[word]
+        ends = np.cumsum(counts)
+        item = self.holders[np.arange(ends[-1]) + np.repeat(self.starts[word] - ends + counts, counts)]
+        at = np.repeat(at, counts)
+        order = np.argsort(item, kind="stable")
+        item, at = item[order], at[order]
+        last = np.arange(len(item)) + self.least[item] - 1
+        inside = np.minimum(last, len(item) - 1)
+        enough = (last == inside) & (item[inside] == item) & (at[inside] - at < self.spans[item])
+        found: dict[int, set[int]] = {}
+        for i, first, final in zip(item[enough].tolist(), at[enough].tolist(), at[inside[enough]].tolist(), strict=True):
+            own, reach = len(self.items[i][1]), self.reach[i]
+            step = max(reach // 2, 1)
+            lowest = max(-(-(final - reach - own + 1) // step), 0)
+            found.setdefault(i, set()).update(range(lowest * step, min(first + own, len(words) - 1) + 1, step))
+        return found
+
+    def find(self, text: str | None) -> dict[int, float]:
+        """Ids of the items that ``text`` holds, each with the share of its words."""
+        words = words_of(text)
+        got: dict[int, float] = {}
+        for i, starts in self.stretches(words).items():
+            key, own = self.items[i]
+            answer = own[-max(len(own) // 4, 1) :]
+            for start in sorted(starts):
+                around = words[max(start - len(own), 0) : start + self.reach[i] + len(own)]
+                share = common_subsequence(own, around) / len(own)
+                if share >= self.overlap and common_subsequence(answer, around) >= self.answer_overlap * len(answer):
+                    got[key] = max(share, got.get(key, 0.0))
+        return got
+
+
+def _search(docs: DataFrame, benchmark: DataFrame, overlap: float, answer_overlap: float, window: int) -> DataFrame:
     items = [(r["item_id"], words) for r in benchmark.collect() if (words := words_of(r["text"]))]
-    seen = document_frequency(docs, {w for _, words in items for w in words})
-    rows = max(docs.count(), 1)
-    chosen: set[str] = set()
-    for _, words in items:
-        rare_first = sorted(set(words), key=lambda w: (seen.get(w, 0), w))
-        chosen.update(rare_first[:8], (w for w in rare_first if seen.get(w, 0) <= common_share * rows))
-    weight = {w: float(np.log((1 + rows) / (1 + seen.get(w, 0)))) + 0.01 for w in chosen}
-    space = latent_space(benchmark, weight, min(rank, max(len(items), 1)))
-    place = {w: i for i, w in enumerate(space)}
-    vectors = np.stack(list(space.values())) if space else np.zeros((0, 1), np.float32)
-
-    pieces, sums = [], []
-    for i, (_, words) in enumerate(items):
-        count = -(-len(words) // window)
-        for j in range(count):
-            marked = [place[w] for w in words[j * len(words) // count : (j + 1) * len(words) // count] if w in place]
-            if marked:
-                pieces.append(i)
-                sums.append(vectors[marked].sum(0))
-    whole = np.stack(sums) if sums else np.zeros((0, vectors.shape[1]), np.float32)
-    held = docs.sparkSession.sparkContext.broadcast((items, place, vectors, pieces, whole))
+    seen = document_frequency(docs.sample(0.02, seed=3), {w for _, words in items for w in words})
+    held = docs.sparkSession.sparkContext.broadcast(PassageFinder(items, seen, overlap, answer_overlap, window))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, place, vectors, pieces, whole = held.value
-        norms = np.maximum(np.linalg.norm(whole, axis=1), 1e-9)
-        targets = (whole / norms[:, None]).T
-        step = window // 2
+        finder = held.value
         for batch in batches:
-            hits, best = [], []
-            for text in batch.column("text").to_pylist():
-                words = words_of(text) if pieces else []
-                marked = [(i, place[w]) for i, w in enumerate(words) if w in place]
-                got: dict[int, float] = {}
-                if len(marked) > 1:
-                    at, word = np.array(marked).T
-                    # The words that count, once for each of the two windows that hold them.
-                    windows = np.concatenate([at // step, at // step - 1])
-                    order = np.argsort(windows, kind="stable")
-                    windows, first = np.unique(windows[order], return_index=True)
-                    several = np.diff(first, append=len(order)) > 1
-                    sums = np.add.reduceat(vectors[np.concatenate([word, word])[order]], first, axis=0)[several]
-                    shared = sums @ targets
-                    near = (shared >= nearness * np.linalg.norm(sums, axis=1, keepdims=True)) & (shared >= coverage * norms)
-                    for w, piece in zip(*np.nonzero(near), strict=True):
-                        key, own = items[pieces[piece]]
-                        start = int(windows[several][w]) * step
-                        around = words[max(start - len(own), 0) : start + window + len(own)]
-                        share = common_subsequence(own, around) / len(own)
-                        answer = own[-max(len(own) // 4, 1) :]
-                        if share >= overlap and common_subsequence(answer, around) >= answer_overlap * len(answer):
-                            got[key] = max(share, got.get(key, 0.0))
-                hits.append(sorted(got))
-                best.append(max(got.values(), default=0.0))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(hits, pa.list_(pa.int64())), pa.array(best, pa.float64())], ["doc_id", "item_ids", "overlap"]
-            )
+            found = [finder.find(text) for text in batch.column("text").to_pylist()]
+            hits = pa.array([sorted(got) for got in found], pa.list_(pa.int64()))
+            best = pa.array([max(got.values(), default=0.0) for got in found], pa.float64())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), hits, best], ["doc_id", "item_ids", "overlap"])
 
     return docs.mapInArrow(search, "doc_id long, item_ids array<long>, overlap double")
