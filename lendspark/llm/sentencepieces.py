@@ -24,8 +24,8 @@ class MergeEncoder:
     No piece of such a vocabulary has a space after another character, so a
     text falls into words with their leading spaces, which are encoded one by
     one and remembered (``remember`` words at most, then afresh).  Every newly
-    encoded word is checked against the sentencepiece library, whose ids are
-    taken should they differ.
+    encoded word is checked against the sentencepiece library; ``ValueError`` is
+    raised should its ids differ, as for a vocabulary that normalises texts.
     """
 
     def __init__(self, model_file: str, remember: int = 500_000):
@@ -110,7 +110,9 @@ class MergeEncoder:
             part = new[i : i + 10_000]
             for word, checked in zip(part, self.library.encode(part, num_threads=1), strict=True):
                 ids = self.merge(_SPACE + word.replace(" ", _SPACE)) if word else checked or [self.ids[_SPACE]]
-                known[word] = np.array(ids if ids == checked or not word else checked, np.int32).tobytes()
+                if word and ids != checked:
+                    raise ValueError(f"merging {word[:80]!r} gives other ids than the sentencepiece library")
+                known[word] = np.array(ids, np.int32).tobytes()
         return [b"".join([*map(known.__getitem__, words), self.end]) for words in split]
 
     def decode(self, ids: list[int]) -> str:
