@@ -8,13 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendspark.llm import (
+    collocations,
     decontamination,
     embedding_dedup,
     language_id,
+    manifest,
     secret_scan,
     sentencepieces,
     sharding,
     simhash,
+    token_files,
     toxicity,
     warc,
 )
@@ -126,3 +129,33 @@ def toxicity_scores(spark: SparkSession, root: str, threshold: float = 0.3) -> D
     return scored.select(
         "doc_id", (_remainder(4) == 2).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
     )
+
+
+def manifest_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """Hash all documents into one root, and check a copy in which one document in seven has a wrong length.
+
+    The wrong lengths are made up here to show that the check finds them.
+    """
+    altered = F.when(_remainder(7) == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    proved = manifest.build_manifest(_read(spark, root, "documents"), {"n_chars": altered})
+    return proved.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(F.array_join(manifest.proof_hashes(F.col("steps")), ""), 256).alias("proof_sha256"),
+        manifest.folded_root(F.col("received_leaf"), F.col("steps")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.find_collocations(_read(spark, root, "documents"))
+
+
+def written_tokens(spark: SparkSession, root: str, vocabulary_file: str | None = None) -> DataFrame:
+    """Write the token ids of all documents as compressed files, and report what is read back from them."""
+    vocabulary_file = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = token_files.token_file_path(spark)
+    token_files.write_token_files(_read(spark, root, "documents"), path, vocabulary_file, end_id=2)
+    return token_files.read_token_files(spark, path)
