@@ -5,10 +5,10 @@ the Burrows-Wheeler transform of the words in reading order and of the words
 read backwards; phrases are intervals of both, and grow by a word on either
 side (Lam et al., 2009).  The counts of all shards are then added up.
 
-Most word pairs are rare, and no phrase with a rare pair can be frequent.  A
-first pass therefore counts words and pairs by hash, and a bitmap of fixed size
-tells the second pass which of them may be frequent.  A collision only lets a
-rare phrase through to the exact count.
+Most runs of three words are rare, and no phrase with a rare part can be
+frequent.  A first pass therefore counts words, pairs and triples by hash, and a
+bitmap of fixed size tells the second pass which of them may be frequent.  A
+collision only lets a rare phrase through to the exact count.
 """
 
 from __future__ import annotations
@@ -46,43 +46,44 @@ class Shard:
         seed = pd.util.hash_array(np.array([lang], object))
         self.hashes = np.concatenate(([0], pd.util.hash_array(words.to_numpy(zero_copy_only=False)) ^ seed)).astype(np.uint64)
 
-    def pair_hashes(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return (self.hashes[left] * np.uint64(3) ^ self.hashes[right] >> np.uint64(7)) * _MIX
-
-    def hashed_counts(self) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of all words and pairs of neighbouring words, with their counts."""
-        ids, size = self.ids, len(self.hashes)
-        seen = np.bincount(ids, minlength=size)
-        seen[0] = 0
-        words = np.flatnonzero(seen)
-        pairs = np.sort((ids[:-1] * size + ids[1:])[(ids[:-1] > 0) & (ids[1:] > 0)])
-        starts = np.flatnonzero(np.diff(pairs, prepend=-1))
-        left, right = np.divmod(pairs[starts], size)
-        return (
-            np.concatenate((self.hashes[words], self.pair_hashes(left, right))),
-            np.concatenate((seen[words], np.diff(starts, append=len(pairs)))),
-        )
+    def runs(self, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For 1, 2 and up to ``longest`` words: where such runs of words start, and their hashes."""
+        at = np.flatnonzero(self.ids)
+        hashes = self.hashes[self.ids[at]]
+        yield at, hashes
+        for size in range(1, longest):
+            after = np.append(self.ids[size:], [0] * size)[at]
+            at, hashes, after = at[after > 0], hashes[after > 0], after[after > 0]
+            hashes = (hashes ^ hashes >> np.uint64(29)) * _MIX ^ self.hashes[after]
+            yield at, hashes
+
+    def hashed_counts(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Hashes of all words, pairs and triples of neighbouring words, with their counts."""
+        for _, hashes in self.runs(3):
+            hashes = np.sort(hashes)
+            starts = np.flatnonzero(np.concatenate((np.ones(len(hashes[:1]), bool), hashes[1:] != hashes[:-1])))
+            yield hashes[starts], np.diff(starts, append=len(hashes))
 
     def phrases(self, frequent: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Phrases of 1 to ``longest`` words whose words and pairs may be ``frequent``: word ids (a column per word) and counts."""
-        ids = self.ids
-        seen = np.bincount(ids, minlength=len(self.hashes))
-        seen[0] = 0
-        words = np.flatnonzero(seen)
-        words = words[_holds(frequent, self.hashes[words])]
-        yield words[:, None], seen[words]
-        if len(ids) < 2:
-            return
-        joined = (ids[:-1] > 0) & (ids[1:] > 0)
-        joined[joined] = _holds(frequent, self.pair_hashes(ids[:-1][joined], ids[1:][joined]))
-        # Only words with a frequent pair are indexed, with a gap wherever a pair is rare.
-        after, before = np.append(joined, False), np.insert(joined, 0, False)
-        kept = after | before
-        gap = kept & ~after
-        at = np.cumsum(kept + np.insert(gap[:-1], 0, False).astype(int))[kept]
-        text = np.zeros(int(at[-1]) + 2 if len(at) else 1, np.int64)
-        text[at] = ids[kept]
-        yield from PhraseIndex(text, longest).grow(longest)
+        """Phrases of 1 to ``longest`` words whose parts may be ``frequent``: word ids (a column per word) and counts."""
+        words, pairs, triples = (at[_holds(frequent, hashes)] for at, hashes in self.runs(3))
+        size = len(self.hashes)
+        seen = np.bincount(self.ids[words], minlength=size)
+        yield np.flatnonzero(seen)[:, None], seen[seen > 0]
+        keys = np.sort(self.ids[pairs] * size + self.ids[pairs + 1])
+        starts = np.flatnonzero(np.diff(keys, prepend=-1))
+        yield np.stack(np.divmod(keys[starts], size), 1), np.diff(starts, append=len(keys))
+        # Only words in a frequent triple are indexed, with a gap wherever no such triple goes on.
+        goes_on = np.zeros(len(self.ids) + 1, bool)
+        goes_on[triples] = goes_on[triples + 1] = True
+        kept = goes_on[:-1] | np.insert(goes_on[:-2], 0, False)
+        at = np.flatnonzero(kept)
+        place = np.arange(1, len(at) + 1) + np.insert(np.cumsum(~goes_on[at[:-1]]), 0, 0)[: len(at)]
+        text = np.zeros(int(place[-1]) + 2 if len(at) else 1, np.int64)
+        text[place] = self.ids[at]
+        for phrases, counts in PhraseIndex(text, longest).grow(longest):
+            if phrases.shape[1] > 2:
+                yield phrases, counts
 
 
 class PhraseIndex:
@@ -120,7 +121,7 @@ class _Order:
         rows = np.argsort(rank, kind="stable")
         while known < depth:
             step = min(known, depth - known)
-            later = np.concatenate((rank[step:], np.zeros(step, rank.dtype)))
+            later = np.append(rank, np.zeros(step, rank.dtype))[step:]
             key = rank * (int(rank.max(initial=0)) + 1) + later
             rows = np.argsort(key, kind="stable")
             ordered = key[rows]
@@ -183,10 +184,10 @@ def count_phrases(docs: DataFrame, least: int = 100, longest: int = 5, shard_cha
 
     def count_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches, shard_characters):
-            hashes, counts = shard.hashed_counts()
-            for at in range(0, len(hashes), 100_000):
-                part = slice(at, at + 100_000)
-                yield pa.RecordBatch.from_arrays([pa.array(hashes[part].view(np.int64)), pa.array(counts[part])], ["h", "n"])
+            for hashes, counts in shard.hashed_counts():
+                for at in range(0, len(hashes), 100_000):
+                    part = slice(at, at + 100_000)
+                    yield pa.RecordBatch.from_arrays([pa.array(hashes[part].view(np.int64)), pa.array(counts[part])], ["h", "n"])
 
     counted = docs.mapInArrow(count_hashes, "h long, n long").groupBy("h").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     bit = F.col("h").bitwiseAND(F.lit((1 << filter_bits) - 1))
@@ -249,5 +250,5 @@ def find_collocations(docs: DataFrame, least: int = 100, longest: int = 5, cover
     score = F.expr("(1000 * cast(a as decimal(15,0)) * n) div (cast(l as decimal(19,0)) * cast(r as decimal(19,0)))")
     lowest = cuts.groupBy("lang", "phrase", "a", F.col("n").cast("long").alias("n")).agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
     order = Window.partitionBy("lang").orderBy(F.col("cut.score").desc(), F.col("a").desc(), "phrase")
-    ranked = lowest.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
-    return ranked.select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+    ranked = lowest.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")

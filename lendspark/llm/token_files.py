@@ -31,6 +31,7 @@ MAGIC = b"IDGRAM01"
 _HEADER = struct.Struct("<8sQQ5I")
 _WORDS = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
 _INNER_SPACE = re.compile(r"\s (?!\S)")
+_PACK = [struct.Struct(f"<{n}I").pack for n in range(40)]
 
 
 class CorruptTokenFile(ValueError):
@@ -50,6 +51,7 @@ class ByteLevelEncoder:
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_file(vocabulary_file)
+        self.tokenize = self.library.model.tokenize
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
         # Characters that Python and the library class differently as digits or blanks.
         self.rare = {c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isdecimal() or "\x1c" <= c <= "\x1f"}
@@ -68,7 +70,8 @@ class ByteLevelEncoder:
         found = self.words.get(word)
         if found is None:
             spelled = word.encode().decode("latin-1").translate(self.spelling)
-            found = np.array([t.id for t in self.library.model.tokenize(spelled)], "<u4").tobytes()
+            ids = [t.id for t in self.tokenize(spelled)]
+            found = _PACK[len(ids)](*ids) if len(ids) < len(_PACK) else np.array(ids, "<u4").tobytes()
             self.words[word] = found
         return found
 
