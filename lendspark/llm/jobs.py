@@ -131,13 +131,9 @@ def toxicity_scores(spark: SparkSession, root: str, threshold: float = 0.3) -> D
     )
 
 
-def manifest_proofs(spark: SparkSession, root: str) -> DataFrame:
-    """Hash all documents into one root, and check a copy in which one document in seven has a wrong length.
-
-    The wrong lengths are made up here to show that the check finds them.
-    """
-    altered = F.when(_remainder(7) == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
-    proved = manifest.build_manifest(_read(spark, root, "documents"), {"n_chars": altered})
+def manifest_proofs(docs: DataFrame, received: dict[str, Column] | None = None) -> DataFrame:
+    """Hash all documents into one root, and check with the proofs a copy that differs in the fields ``received``."""
+    proved = manifest.build_manifest(docs, received)
     return proved.select(
         "doc_id",
         "leaf",
