@@ -19,8 +19,8 @@ def month_start(day: Column) -> Column:
 
 
 def as_date(value) -> Column:
-    """A literal date from ``datetime.date`` or ISO text."""
-    return F.lit(str(value)).cast("date")
+    """A date from ``datetime.date``, ISO text or a column."""
+    return value.cast("date") if isinstance(value, Column) else F.lit(str(value)).cast("date")
 
 
 def utc_day(ts: Column) -> Column:

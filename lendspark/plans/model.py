@@ -1,19 +1,17 @@
 """Model jobs: train, cross-validate, calibrate, explain, save, reload and report.
 
-A model is fitted in parts: the explained trees, the calibrated folds and the
-cross-validation folds.  Each part is saved under the session's shared work
-folder as soon as it is ready, jobs fit only the parts that they need, and an
-interrupted training goes on with what was saved.  Scoring jobs use the live
-version of the data folder's model and train only if there is none;
-``train_credit_model`` trains the next version and then makes it live.
+Model versions lie under the session's shared work folder, apart from each
+other, and a log tells which one is live.  Scoring jobs use the live version of
+the data folder's model and train only if there is none.  ``train_credit_model``
+saves the next version; ``release_model`` compares versions on the same hold-out
+clients and lets scoring follow the better one.
 """
 
 from __future__ import annotations
 
 import threading
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,13 +21,14 @@ from lendspark.operators import evaluation as E
 from lendspark.operators import matrix as M
 from lendspark.operators import model as ML
 from lendspark.operators import sampling as S
-from lendspark.operators.attribution import load_ensemble, shap_values
+from lendspark.operators.attribution import AttributionTables, attribution_tables, shap_values
 from lendspark.operators.scoring import score_features as score_rows
 from lendspark.operators.telco import telco_maxima
 from lendspark.operators.transactions import DEFAULT_AS_OF
 from lendspark.plans._common import load
 from lendspark.session import output_dir
 from lendspark.sources.files import path_exists, read_csv, read_json_lines, write_csv, write_json_lines
+from lendspark.sources.model_store import ModelStore
 
 AS_OF = DEFAULT_AS_OF
 METRICS_SCHEMA = T.StructType([
@@ -53,17 +52,14 @@ def _mark_ready(spark: SparkSession, path: str) -> None:
     spark.createDataFrame([(True,)], "ready boolean").coalesce(1).write.mode("overwrite").json(f"{path}/ready")
 
 
-def live_version(spark: SparkSession, root: str) -> int:
-    """Newest version whose training was completed; 1 while there is none."""
-    folder, version = output_dir(spark, root, "model"), 1
-    while _ready(spark, f"{folder}/v{version + 1}"):
-        version += 1
-    return version
+def model_store(spark: SparkSession, root: str) -> ModelStore:
+    """Versions of the model trained on ``root``."""
+    return ModelStore(spark, output_dir(spark, root, "model"))
 
 
-def model_dir(spark: SparkSession, root: str) -> str:
-    """Folder of the live version of the model trained on ``root``."""
-    return output_dir(spark, root, "model", f"v{live_version(spark, root)}")
+def version_of(as_of=AS_OF) -> str:
+    """Name of the model version trained on what was known on the day ``as_of``: its month."""
+    return str(as_of)[:7]
 
 
 def write_feature_tables(matrix: DataFrame, base: str) -> None:
@@ -72,9 +68,19 @@ def write_feature_tables(matrix: DataFrame, base: str) -> None:
     write_csv(matrix.select("client_id", "bon_payeur"), f"{base}/labels")
 
 
-def materialise_matrix(spark: SparkSession, root: str, base: str, as_of=AS_OF) -> DataFrame:
-    """Build the feature matrix, write features, labels and telco maxima, and read the pair back by key."""
+def portfolio_features(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """The feature matrix of all clients as of a day."""
+    return M.build_feature_matrix(*(load(spark, root, n) for n in ("borrowers", "momo_tx", "telco_usage")), as_of)
+
+
+def materialise_matrix(spark: SparkSession, root: str, base: str, as_of=AS_OF, received_before=None) -> DataFrame:
+    """Build the feature matrix, write features, labels and telco maxima, and read the pair back by key.
+
+    ``received_before`` leaves out transactions that arrived on that day or later.
+    """
     clients, tx, telco = (load(spark, root, n) for n in ("borrowers", "momo_tx", "telco_usage"))
+    if received_before:
+        tx = tx.where(F.col("recu_le") < F.lit(str(received_before)).cast("timestamp"))
     matrix = M.build_feature_matrix(clients, tx, telco, as_of)
     write_feature_tables(matrix, base)
     telco_maxima(telco).write.mode("overwrite").json(f"{base}/telco_maxima")
@@ -93,14 +99,11 @@ def _exact_auc(scored: DataFrame) -> float | None:
     return E.roc_auc(ev).select("auc").first()[0]
 
 
-ROWS_PER_TASK = 20_000
-
-
-def training_rows(spark: SparkSession, root: str, base: str, plan: ML.TrainingPlan, as_of=AS_OF) -> DataFrame:
-    """Feature vectors with labels and folds, written once per model version."""
+def training_rows(spark: SparkSession, root: str, base: str, plan: ML.TrainingPlan, as_of=AS_OF, received_before=None) -> DataFrame:
+    """Feature arrays with labels, hold-out flag and folds, written once per model version."""
     path = f"{base}/training_rows"
     if not path_exists(spark, f"{path}/_SUCCESS"):
-        data = materialise_matrix(spark, root, f"{base}/tables", as_of)
+        data = materialise_matrix(spark, root, f"{base}/tables", as_of, received_before)
         keyed = data.select("client_id", "bon_payeur")
         split = S.stratified_split(keyed, plan.test_share, plan.seed).select("client_id", "is_test")
         cv = S.stratified_folds(keyed, plan.cv_folds, plan.seed).select("client_id", F.col("fold").alias("cv_fold"))
@@ -109,95 +112,68 @@ def training_rows(spark: SparkSession, root: str, base: str, plan: ML.TrainingPl
             "client_id", F.col("fold").alias("cal_fold"))
         table = data.join(split, "client_id").join(cv, "client_id").join(cal, "client_id", "left")
         ML.assemble(table, plan.features).write.mode("overwrite").parquet(path)
-    rows = spark.read.parquet(path)
-    # Every tree is a series of small jobs: tasks with few rows would cost more than they do.
-    return rows.coalesce(max(rows.count() // ROWS_PER_TASK, 1))
-
-
-def fit_parts(spark: SparkSession, root: str, base: str, plan: ML.TrainingPlan = ML.TrainingPlan(), as_of=AS_OF,
-              explained: bool = False, folds: bool = False, cross_validation: bool = False) -> None:
-    """Fit the parts asked for that ``base`` lacks, side by side, and save each as soon as it is ready."""
-    jobs = []
-    bundle, cv = f"{base}/bundle", f"{base}/cross_validation"
-
-    def fit_explained():
-        ML.fit_trees(train, plan.final).write().overwrite().save(f"{bundle}/explained")
-        _mark_ready(spark, f"{bundle}/explained")
-
-    def fit_fold(i):
-        trees, isotonic = ML.fit_calibrated_fold(train, plan.final, "cal_fold", i)
-        trees.write().overwrite().save(f"{bundle}/fold{i}/trees")
-        isotonic.write().overwrite().save(f"{bundle}/fold{i}/isotonic")
-        _mark_ready(spark, f"{bundle}/fold{i}")
-
-    def validate(i):
-        trees = ML.fit_trees(rows.where(F.col("cv_fold") != i), plan.cv)
-        scored = ML.good_payer_probability(trees, rows.where(F.col("cv_fold") == i), "proba")
-        row = (i, scored.count(), _exact_auc(scored))
-        spark.createDataFrame([row], "fold int, n_rows bigint, auc double").write.mode("overwrite").parquet(f"{cv}/fold{i}/result")
-        _mark_ready(spark, f"{cv}/fold{i}")
-
-    if explained and not _ready(spark, f"{bundle}/explained"):
-        jobs.append((fit_explained,))
-    if folds:
-        jobs += [(fit_fold, i) for i in range(plan.calibration_folds) if not _ready(spark, f"{bundle}/fold{i}")]
-    if cross_validation:
-        jobs += [(validate, i) for i in range(plan.cv_folds) if not _ready(spark, f"{cv}/fold{i}")]
-    if jobs or not path_exists(spark, f"{base}/training_rows/_SUCCESS"):
-        rows = training_rows(spark, root, base, plan, as_of).cache()
-        train = rows.where(~F.col("is_test"))
-        with ThreadPoolExecutor(max_workers=max(plan.parallel_fits, 1)) as pool:
-            for done in [pool.submit(*job) for job in jobs]:
-                done.result()
-        rows.unpersist()
-    if explained and folds and not ML.is_bundle(spark, bundle):
-        ML.ModelBundle(None, [None] * plan.calibration_folds, tuple(plan.features), ML.bundle_info(plan)).save_manifest(bundle)
-
-
-def read_cross_validation(spark: SparkSession, base: str, plan: ML.TrainingPlan = ML.TrainingPlan()) -> DataFrame:
+    return spark.read.parquet(path)
+
+
+def fit_version(spark: SparkSession, root: str, base: str, plan: ML.TrainingPlan = ML.TrainingPlan(), as_of=AS_OF,
+                received_before=None) -> ML.ModelBundle:
+    """The bundle saved in ``base``, trained and saved first unless it is complete."""
+    if ML.is_bundle(spark, f"{base}/bundle"):
+        return ML.ModelBundle.load(f"{base}/bundle")
+    rows = training_rows(spark, root, base, plan, as_of, received_before)
+    return ML.fit_bundle(rows.where(~F.col("is_test")), plan, f"{base}/bundle")
+
+
+def cross_validation(spark: SparkSession, root: str, base: str, plan: ML.TrainingPlan = ML.TrainingPlan(), as_of=AS_OF) -> DataFrame:
+    """Rows and exact AUC of each cross-validation fold, computed once for the version in ``base``."""
+    if not path_exists(spark, f"{base}/cross_validation/_SUCCESS"):
+        scored = ML.cross_validate(training_rows(spark, root, base, plan, as_of), plan)
+        auc = E.roc_auc(scored, ["fold"]).select("fold", (F.col("n_pos") + F.col("n_neg")).alias("n_rows"), "auc")
+        auc.coalesce(1).write.mode("overwrite").parquet(f"{base}/cross_validation")
+    return read_cross_validation(spark, base)
+
+
+def read_cross_validation(spark: SparkSession, base: str) -> DataFrame:
     """Rows and exact AUC of each cross-validation fold of the model in ``base``."""
-    return spark.read.parquet(*[f"{base}/cross_validation/fold{i}/result" for i in range(plan.cv_folds)])
+    return spark.read.parquet(f"{base}/cross_validation")
+
+
+def holdout_metrics(bundle: ML.ModelBundle, test: DataFrame, threshold: float = 0.5) -> dict:
+    """Exact AUC, Brier score and confusion counts of the calibrated model on hold-out rows, not rounded."""
+    scored = bundle.calibrated_probability(test, "proba").select("proba", "bon_payeur").cache()
+    m = scored.agg(
+        F.avg(F.pow(F.col("proba") - F.col("bon_payeur"), 2)).alias("brier_score"),
+        F.count_if((F.col("bon_payeur") == 0) & (F.col("proba") < threshold)).alias("tn"),
+        F.count_if((F.col("bon_payeur") == 0) & (F.col("proba") >= threshold)).alias("fp"),
+        F.count_if((F.col("bon_payeur") == 1) & (F.col("proba") < threshold)).alias("fn"),
+        F.count_if((F.col("bon_payeur") == 1) & (F.col("proba") >= threshold)).alias("tp"),
+    ).first().asDict()
+    auc = _exact_auc(scored)
+    scored.unpersist()
+    return {"auc_roc": auc, **m}
 
 
 def train_bundle(spark: SparkSession, root: str, plan: ML.TrainingPlan = ML.TrainingPlan(), as_of=AS_OF,
                  base: str | None = None) -> dict:
-    """Fit what ``base`` lacks, evaluate, explain and report the model bundle; return the metrics record."""
-    base = base or model_dir(spark, root)
-    fit_parts(spark, root, base, plan, as_of, explained=True, folds=True, cross_validation=True)
-    bundle = ML.ModelBundle.load(f"{base}/bundle")
+    """Train what ``base`` lacks, evaluate, explain and report the model; return the metrics record."""
+    base = base or model_store(spark, root).path(version_of(as_of))
+    bundle = fit_version(spark, root, base, plan, as_of)
     test = training_rows(spark, root, base, plan, as_of).where(F.col("is_test"))
-    cv_rows = read_cross_validation(spark, base, plan).select("fold", "n_rows", "auc").collect()
-
-    scored = bundle.calibrated_probability(test, "proba").select("client_id", "proba", "bon_payeur").cache()
-    auc = _exact_auc(scored)
-    m = scored.agg(
-        F.avg(F.pow(F.col("proba") - F.col("bon_payeur"), 2)).alias("brier"),
-        F.count_if((F.col("bon_payeur") == 0) & (F.col("proba") < plan.threshold)).alias("tn"),
-        F.count_if((F.col("bon_payeur") == 0) & (F.col("proba") >= plan.threshold)).alias("fp"),
-        F.count_if((F.col("bon_payeur") == 1) & (F.col("proba") < plan.threshold)).alias("fn"),
-        F.count_if((F.col("bon_payeur") == 1) & (F.col("proba") >= plan.threshold)).alias("tp"),
-    ).first()
-    aucs = [a for _, _, a in cv_rows if a is not None]
+    aucs = [r["auc"] for r in cross_validation(spark, root, base, plan, as_of).collect() if r["auc"] is not None]
     mean = sum(aucs) / len(aucs) if aucs else None
     std = (sum((a - mean) ** 2 for a in aucs) / len(aucs)) ** 0.5 if aucs else None
-    record = {
-        "auc_roc": None if auc is None else round(auc, 4), "brier_score": round(m["brier"], 4),
-        "cv_auc_mean": None if mean is None else round(mean, 4), "cv_auc_std": None if std is None else round(std, 4),
-        "tn": m["tn"], "fp": m["fp"], "fn": m["fn"], "tp": m["tp"], "trained_at": ML.now_utc(),
-    }
-    metrics = spark.createDataFrame([record], METRICS_SCHEMA)
-    metrics_df = metrics.select(*[F.col(c) for c in METRICS_SCHEMA.fieldNames()])
+    record = holdout_metrics(bundle, test, plan.threshold) | {"cv_auc_mean": mean, "cv_auc_std": std}
+    record = {k: round(v, 4) if isinstance(v, float) else v for k, v in record.items()} | {"trained_at": ML.now_utc()}
     # Importance: mean absolute attribution of the explained model on the hold-out rows.
-    ens = ensemble_of(spark, base, bundle)
-    attributions = shap_values(test.select("client_id", *plan.features), ens, list(plan.features), ["client_id"])
+    attributions = shap_values(test.select("client_id", *plan.features), ensemble_of(spark, base, bundle), list(plan.features), ["client_id"])
     importance = global_importance_of(attributions, plan.features)
-    publish_report(metrics_df, importance, f"{base}/report")
+    publish_report(spark.createDataFrame([record], METRICS_SCHEMA), importance, f"{base}/report")
     # Reload the saved bundle and check it predicts the same.
-    again = ML.ModelBundle.load(f"{base}/bundle").calibrated_probability(test, "proba2").select("client_id", "proba2")
-    diff = scored.join(again, "client_id").select(F.max(F.abs(F.col("proba") - F.col("proba2")))).first()[0]
+    again = ML.ModelBundle.load(f"{base}/bundle")
+    both = again.calibrated_probability(bundle.calibrated_probability(test, "saved"), "loaded")
+    diff = both.select(F.max(F.abs(F.col("saved") - F.col("loaded")))).first()[0]
     if diff is not None and diff > 1e-9:
         raise RuntimeError(f"reloaded model predicts differently (max difference {diff})")
-    scored.unpersist()
     _mark_ready(spark, base)
     return record
 
@@ -228,52 +204,43 @@ def read_report(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     return read("metrics", METRICS_SCHEMA, read_json_lines), read("importance", IMPORTANCE_SCHEMA, read_csv)
 
 
-_ENSEMBLES: dict = {}
+_TABLES: dict = {}
 
 
-def ensemble_of(spark: SparkSession, base: str, bundle: ML.ModelBundle):
-    """Leaf paths of the explained model of the bundle in ``base`` (built once per application)."""
-    key = (spark.sparkContext.applicationId, base, bundle.explained.uid)
-    if key not in _ENSEMBLES:
-        _ENSEMBLES[key] = load_ensemble(spark, f"{base}/bundle/explained", list(bundle.explained.treeWeights),
-                                        len(bundle.features))
-    return _ENSEMBLES[key]
+def ensemble_of(spark: SparkSession, base: str, bundle: ML.ModelBundle) -> AttributionTables:
+    """Attribution tables of the explained model of the bundle in ``base`` (built once per application)."""
+    key = (spark.sparkContext.applicationId, base)
+    if key not in _TABLES:
+        _TABLES[key] = attribution_tables(bundle.explained)
+    return _TABLES[key]
 
 
 _TRAINING_LOCK = threading.Lock()
-_LOADED: dict = {}
 
 
-def ensure_bundle(spark: SparkSession, root: str) -> tuple[ML.ModelBundle, str]:
-    """The live bundle of ``root`` (fitted first if none is complete) and its folder.
-
-    Jobs started from several threads of one application fit it once, and a
-    bundle loaded once is kept for the application.
-    """
+def ensure_live(spark: SparkSession, root: str) -> str:
+    """The live version of the model of ``root``; the first one is trained if there is none."""
+    store = model_store(spark, root)
     with _TRAINING_LOCK:
-        base = model_dir(spark, root)
-        key = (spark.sparkContext.applicationId, base)
-        if key not in _LOADED:
-            if not ML.is_bundle(spark, f"{base}/bundle"):
-                fit_parts(spark, root, base, explained=True, folds=True)
-            _LOADED[key] = ML.ModelBundle.load(f"{base}/bundle")
-    return _LOADED[key], base
+        if store.live() is None:
+            fit_version(spark, root, store.path(version_of()))
+            store.go_live(version_of())
+        return store.live()
 
 
-def ensure_explained(spark: SparkSession, root: str) -> tuple[ML.ModelBundle, str]:
-    """The live explained model alone, as a bundle without calibrated folds, and its folder."""
-    with _TRAINING_LOCK:
-        base = model_dir(spark, root)
-        fit_parts(spark, root, base, explained=True)
-    return ML.ModelBundle(GBTClassificationModel.load(f"{base}/bundle/explained"), []), base
+def ensure_bundle(spark: SparkSession, root: str) -> tuple[ML.ModelBundle, str]:
+    """The live bundle of ``root`` (trained first if there is none) and its folder."""
+    base = model_store(spark, root).path(ensure_live(spark, root))
+    return ML.ModelBundle.load(f"{base}/bundle"), base
 
 
 def ensure_report(spark: SparkSession, root: str) -> str:
-    """Folder of the live model with its report, trained and evaluated first if need be."""
+    """Folder of the live model with its report, evaluated first if need be."""
+    version = ensure_live(spark, root)
+    base = model_store(spark, root).path(version)
     with _TRAINING_LOCK:
-        base = model_dir(spark, root)
         if not _ready(spark, base):
-            train_bundle(spark, root, base=base)
+            train_bundle(spark, root, base=base, as_of=f"{version[:7]}-01")
     return base
 
 
@@ -305,65 +272,96 @@ def write_feature_tables_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_credit_model(spark: SparkSession, root: str) -> DataFrame:
-    """Train the next version of the calibrated model, make it live and return its metrics record (one row)."""
+    """Train and save the next version of the calibrated model and return its metrics record (one row).
+
+    It goes live if no version is; otherwise scoring keeps the live one until
+    another is released.
+    """
+    store = model_store(spark, root)
     with _TRAINING_LOCK:
-        version = live_version(spark, root)
-        folder = output_dir(spark, root, "model")
-        record = train_bundle(spark, root, base=f"{folder}/v{version + _ready(spark, f'{folder}/v{version}')}")
+        version, n = version_of(), 1
+        while _ready(spark, store.path(version)):
+            n += 1
+            version = f"{version_of()}-{n}"
+        record = train_bundle(spark, root, base=store.path(version))
+        if store.live() is None:
+            store.go_live(version)
     return spark.createDataFrame([record], METRICS_SCHEMA)
 
 
+def release_model(spark: SparkSession, root: str, plan: ML.TrainingPlan = ML.TrainingPlan(), before="2024-06-01", after=AS_OF) -> DataFrame:
+    """Train a model on newer data, and let it go live unless the version of a month earlier ranks clients better.
+
+    The earlier version knows only what had arrived before its day.  Both
+    predict the same hold-out clients from their current features; the newer
+    one goes live unless its AUC is lower.  The other stays saved and can go live again.
+    """
+    store, (old, new) = model_store(spark, root), (version_of(before), version_of(after))
+    with _TRAINING_LOCK:
+        bundles = {old: fit_version(spark, root, store.path(old), plan, before, received_before=before)}
+        store.go_live(old)
+        bundles[new] = fit_version(spark, root, store.path(new), plan, after)
+        test = training_rows(spark, root, store.path(new), plan, after).where(F.col("is_test"))
+        found = {version: holdout_metrics(bundle, test) for version, bundle in bundles.items()}
+        if (found[new]["auc_roc"] or 0) >= (found[old]["auc_roc"] or 0):
+            store.go_live(new)
+        live = store.live()
+    rows = [(v, m["tn"] + m["fp"] + m["fn"] + m["tp"], m["fn"] + m["tp"], m["auc_roc"], m["brier_score"], v == live) for v, m in found.items()]
+    return spark.createDataFrame(rows, "version string, n_holdout bigint, n_good bigint, auc_roc double, brier_score double, live boolean")
+
+
+def fold_calibration_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per calibration fold of the live model: its rows, the points of its monotone map and its Brier score on the hold-out."""
+    bundle, base = ensure_bundle(spark, root)
+    rows = spark.read.parquet(f"{base}/training_rows")
+    test, folds = rows.where(F.col("is_test")), range(len(bundle.folds))
+    for i in folds:
+        test = ML.with_prediction(test, partial(bundle.fold_probability, i), f"p{i}")
+    errors = test.agg(*[F.avg(F.pow(F.col(f"p{i}") - F.col("bon_payeur"), 2)).alias(f"p{i}") for i in folds]).first()
+    maps = [(i, [tuple(p) for p in bundle.folds[i][1].tolist()], errors[f"p{i}"]) for i in folds]
+    maps = spark.createDataFrame(maps, "fold int, breakpoints array<struct<raw:double,calibrated:double>>, brier_holdout double")
+    own = rows.where(~F.col("is_test")).groupBy(F.col("cal_fold").cast("int").alias("fold")).agg(F.count("*").alias("n_rows"))
+    return maps.join(own, "fold", "left").select("fold", F.coalesce("n_rows", F.lit(0)).alias("n_rows"), "breakpoints", "brier_holdout")
+
+
 def cross_validated_auc(spark: SparkSession, root: str) -> DataFrame:
     """AUC per cross-validation fold with their mean and population standard deviation."""
     with _TRAINING_LOCK:
-        base = model_dir(spark, root)
-        fit_parts(spark, root, base, cross_validation=True)
-    cv = read_cross_validation(spark, base)
+        cv = cross_validation(spark, root, model_store(spark, root).path(version_of()))
     stats = cv.agg(F.avg("auc").alias("m"), F.stddev_pop("auc").alias("s"))
     return cv.select("fold", "n_rows", "auc", stats.select("m").scalar().alias("auc_mean"),
                      stats.select("s").scalar().alias("auc_std"))
 
 
-def _scored_matrix(spark, root):
-    bundle, base = ensure_bundle(spark, root)
-    feats = scan_training_set_at(spark, f"{base}/tables")
-    return bundle, base, feats
-
-
 def fit_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
     """Uncalibrated good-payment probability of the fitted explained model on every client."""
-    bundle, base = ensure_explained(spark, root)
-    feats = scan_training_set_at(spark, f"{base}/tables")
-    scored = ML.good_payer_probability(bundle.explained, ML.assemble(feats, bundle.features), "raw_proba")
+    bundle, _ = ensure_bundle(spark, root)
+    scored = ML.with_prediction(ML.assemble(portfolio_features(spark, root), bundle.features), bundle.explained.probability, "raw_proba")
     return scored.select("client_id", "bon_payeur", "raw_proba")
 
 
 def predict_probability(spark: SparkSession, root: str) -> DataFrame:
     """Calibrated probability of good payment of every client (mean of the fold models)."""
-    bundle, base, feats = _scored_matrix(spark, root)
-    return bundle.calibrated_probability(ML.assemble(feats, bundle.features), "proba").select("client_id", "proba")
+    bundle, _ = ensure_bundle(spark, root)
+    return bundle.calibrated_probability(ML.assemble(portfolio_features(spark, root), bundle.features), "proba").select("client_id", "proba")
 
 
 def shap_values_job(spark: SparkSession, root: str) -> DataFrame:
     """Per-client attributions in log-odds, base value and margin of the explained model."""
-    bundle, base = ensure_explained(spark, root)
-    feats = scan_training_set_at(spark, f"{base}/tables")
-    ens = ensemble_of(spark, base, bundle)
-    return shap_values(feats, ens, list(bundle.features), ["client_id"])
+    bundle, base = ensure_bundle(spark, root)
+    return shap_values(portfolio_features(spark, root), ensemble_of(spark, base, bundle), list(bundle.features), ["client_id"])
 
 
 def model_bundle_io(spark: SparkSession, root: str) -> DataFrame:
     """Save the bundle to a new folder, load it back and compare predictions per client."""
-    bundle, base, feats = _scored_matrix(spark, root)
+    bundle, base = ensure_bundle(spark, root)
     copy = f"{base}/bundle_copy"
     bundle.save(copy)
     again = ML.ModelBundle.load(copy)
-    x = ML.assemble(feats, bundle.features)
-    a = bundle.calibrated_probability(x, "proba_saved").select("client_id", "proba_saved")
-    b = again.calibrated_probability(x, "proba_loaded").select("client_id", "proba_loaded")
-    j = a.join(b, "client_id")
+    x = ML.assemble(portfolio_features(spark, root), bundle.features)
+    both = again.calibrated_probability(bundle.calibrated_probability(x, "proba_saved"), "proba_loaded")
     same = (F.col("proba_saved") == F.col("proba_loaded")) & F.lit(list(again.features) == list(bundle.features))
-    return j.withColumn("same", same)
+    return both.select("client_id", "proba_saved", "proba_loaded", same.alias("same"))
 
 
 def publish_model_report(spark: SparkSession, root: str) -> DataFrame:
@@ -391,9 +389,8 @@ def model_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def score_features(spark: SparkSession, root: str) -> DataFrame:
     """Align the feature table to the model and score every row."""
-    bundle, base, feats = _scored_matrix(spark, root)
-    ens = ensemble_of(spark, base, bundle)
-    out = score_rows(feats, bundle, ens, ["client_id"])
+    bundle, base = ensure_bundle(spark, root)
+    out = score_rows(portfolio_features(spark, root), bundle, ensemble_of(spark, base, bundle), ["client_id"])
     return out.select("client_id", "proba", "score", "shap_factors")
 
 

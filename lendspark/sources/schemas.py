@@ -61,11 +61,16 @@ MODEL_SCORES = T.StructType(
     ]
 )
 
+LOAN_OUTCOMES = _schema(
+    ("outcome_id", L), ("req_seq", L), ("reported_at", TS), ("score_accorde", I), ("bon_payeur", I),
+)
+
 TABLES = {
     "borrowers": BORROWERS,
     "momo_tx": MOMO_TX,
     "telco_usage": TELCO_USAGE,
     "scoring_requests": SCORING_REQUESTS,
+    "loan_outcomes": LOAN_OUTCOMES,
     "short_forms": SHORT_FORMS,
     "explanation_replies": EXPLANATION_REPLIES,
     "decision_log": DECISION_LOG,

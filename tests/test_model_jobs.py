@@ -49,8 +49,7 @@ def test_attributions_add_up_to_the_margin(spark, trained):
     feats = PM.scan_training_set_at(spark, f"{base}/tables")
     ens = PM.ensemble_of(spark, base, bundle)
     sv = shap_values(feats, ens, list(bundle.features), ["client_id"]).toPandas()
-    raw = bundle.explained.transform(ML.assemble(feats, bundle.features)).select("client_id", "rawPrediction").toPandas()
-    raw["lo"] = raw.rawPrediction.apply(lambda v: 2 * v[1])
+    raw = ML.with_prediction(ML.assemble(feats, bundle.features), bundle.explained.margin, "lo").select("client_id", "lo").toPandas()
     j = sv.merge(raw, on="client_id")
     assert np.allclose(j.base_value + j.attributions.apply(np.sum), j.lo, atol=1e-9)
 
