@@ -29,11 +29,13 @@ def _fold() -> np.ndarray:
     global _FOLD
     if _FOLD is None:
         table = np.full(0x110000, _SPACE, np.uint16)
-        for code in range(0x32000):
+        for code in range(0x34000):
             char = chr(code)
             if char.isalpha():
                 lower = char.lower()
-                table[code] = (ord(lower) if len(lower) == 1 else code) & 0xFFFF
+                symbol = ord(lower) if len(lower) == 1 else code
+                # Letters beyond the basic plane share the 6,400 symbols of the private area, which holds no letters.
+                table[code] = symbol if symbol < 0x10000 else 0xE000 + symbol % 6400
         table[_BREAK] = _BREAK
         _FOLD = table
     return _FOLD
@@ -192,8 +194,10 @@ def identify_language(docs: DataFrame, learn: Column, reject_share: float = 0.00
     the lowest cross-entropy per character wins (ties: the first by name).
     ``score`` is the winner's share of belief after at most ``evidence``
     characters.  A prediction is not ``accepted`` if its cross-entropy is
-    above what all but ``reject_share`` of the learning rows of that language
-    reach: the text is then probably in none of the known languages.
+    above what all but ``reject_share`` of that language's texts reach: it
+    is then probably in none of the known languages.  One learning row in ten
+    is left out of the models and sets this limit; all learning rows do for
+    a language that has none of them.
 
     Null texts, texts without a letter and all texts when nothing can be
     learned give ``und`` with score 0, not accepted.  Only ``doc_id``, ``text``
@@ -201,7 +205,8 @@ def identify_language(docs: DataFrame, learn: Column, reject_share: float = 0.00
     """
     spark = docs.sparkSession
     ship_code(spark)
-    held = spark.sparkContext.broadcast(fit_models(docs.where(learn)))
+    probe = F.pmod(F.xxhash64("doc_id"), F.lit(10)) == 0
+    held = spark.sparkContext.broadcast(fit_models(docs.where(learn & ~probe)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         models = held.value
@@ -230,11 +235,15 @@ def identify_language(docs: DataFrame, learn: Column, reject_share: float = 0.00
     scored = stage(
         rows.mapInArrow(score, "doc_id long, learn boolean, lang_pred string, score double, cross_entropy double"), "languages"
     )
+    most = {
+        name: F.percentile_approx(F.when(rows, F.col("cross_entropy")), 1 - reject_share, 10_000)
+        for name, rows in (("left_out", probe), ("any", F.lit(True)))
+    }
     limits = {
         r["lang_pred"]: r["most"]
         for r in scored.where("learn AND lang_pred <> 'und'")
         .groupBy("lang_pred")
-        .agg(F.percentile_approx("cross_entropy", 1 - reject_share, 10_000).alias("most"))
+        .agg(F.coalesce(most["left_out"], most["any"]).alias("most"))
         .collect()
     }
     accepted = F.lit(False)
