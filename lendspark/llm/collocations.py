@@ -5,9 +5,9 @@ the Burrows-Wheeler transform of the words in reading order and of the words
 read backwards; phrases are intervals of both, and grow by a word on either
 side (Lam et al., 2009).  The counts of all shards are then added up.
 
-Most runs of three words are rare, and no phrase with a rare part can be
-frequent.  A first pass therefore counts words, pairs and triples by hash, and a
-bitmap of fixed size tells the second pass which of them may be frequent.  A
+Most word pairs are rare, and no phrase with a rare pair can be frequent.  A
+first pass therefore counts pairs by hash, and a bitmap of fixed size tells the
+second pass, which counts words and phrases, which pairs may be frequent.  A
 collision only lets a rare phrase through to the exact count.
 """
 
@@ -46,44 +46,32 @@ class Shard:
         seed = pd.util.hash_array(np.array([lang], object))
         self.hashes = np.concatenate(([0], pd.util.hash_array(words.to_numpy(zero_copy_only=False)) ^ seed)).astype(np.uint64)
 
-    def runs(self, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For 1, 2 and up to ``longest`` words: where such runs of words start, and their hashes."""
-        at = np.flatnonzero(self.ids)
-        hashes = self.hashes[self.ids[at]]
-        yield at, hashes
-        for size in range(1, longest):
-            after = np.append(self.ids[size:], [0] * size)[at]
-            at, hashes, after = at[after > 0], hashes[after > 0], after[after > 0]
-            hashes = (hashes ^ hashes >> np.uint64(29)) * _MIX ^ self.hashes[after]
-            yield at, hashes
-
-    def hashed_counts(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Hashes of all words, pairs and triples of neighbouring words, with their counts."""
-        for _, hashes in self.runs(3):
-            hashes = np.sort(hashes)
-            starts = np.flatnonzero(np.concatenate((np.ones(len(hashes[:1]), bool), hashes[1:] != hashes[:-1])))
-            yield hashes[starts], np.diff(starts, append=len(hashes))
+    def pair_hashes(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where two words follow each other, and the hashes of those pairs."""
+        at = np.flatnonzero((self.ids[:-1] > 0) & (self.ids[1:] > 0))
+        left, right = self.hashes[self.ids[at]], self.hashes[self.ids[at + 1]]
+        return at, (left ^ left >> np.uint64(29)) * _MIX ^ right
+
+    def hashed_pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of all pairs of neighbouring words, with their counts."""
+        hashes = np.sort(self.pair_hashes()[1])
+        starts = np.flatnonzero(np.concatenate((np.ones(len(hashes[:1]), bool), hashes[1:] != hashes[:-1])))
+        return hashes[starts], np.diff(starts, append=len(hashes))
 
     def phrases(self, frequent: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Phrases of 1 to ``longest`` words whose parts may be ``frequent``: word ids (a column per word) and counts."""
-        words, pairs, triples = (at[_holds(frequent, hashes)] for at, hashes in self.runs(3))
-        size = len(self.hashes)
-        seen = np.bincount(self.ids[words], minlength=size)
+        """All words, and longer phrases whose pairs may be ``frequent``: word ids (a column per word) and counts."""
+        seen = np.bincount(self.ids, minlength=1)
+        seen[0] = 0
         yield np.flatnonzero(seen)[:, None], seen[seen > 0]
-        keys = np.sort(self.ids[pairs] * size + self.ids[pairs + 1])
-        starts = np.flatnonzero(np.diff(keys, prepend=-1))
-        yield np.stack(np.divmod(keys[starts], size), 1), np.diff(starts, append=len(keys))
-        # Only words in a frequent triple are indexed, with a gap wherever no such triple goes on.
-        goes_on = np.zeros(len(self.ids) + 1, bool)
-        goes_on[triples] = goes_on[triples + 1] = True
-        kept = goes_on[:-1] | np.insert(goes_on[:-2], 0, False)
-        at = np.flatnonzero(kept)
-        place = np.arange(1, len(at) + 1) + np.insert(np.cumsum(~goes_on[at[:-1]]), 0, 0)[: len(at)]
-        text = np.zeros(int(place[-1]) + 2 if len(at) else 1, np.int64)
-        text[place] = self.ids[at]
-        for phrases, counts in PhraseIndex(text, longest).grow(longest):
-            if phrases.shape[1] > 2:
-                yield phrases, counts
+        at, hashes = self.pair_hashes()
+        joined = np.zeros(len(self.ids) + 1, bool)
+        joined[at[_holds(frequent, hashes)]] = True
+        # Only words in such a pair are indexed, with a gap wherever a pair is rare.
+        kept = np.flatnonzero(joined[:-1] | np.insert(joined[:-2], 0, False)[: len(self.ids)])
+        place = np.arange(1, len(kept) + 1) + np.insert(np.cumsum(~joined[kept[:-1]]), 0, 0)[: len(kept)]
+        text = np.zeros(int(place[-1]) + 2 if len(kept) else 1, np.int64)
+        text[place] = self.ids[kept]
+        yield from PhraseIndex(text, longest).grow(longest)
 
 
 class PhraseIndex:
@@ -184,10 +172,10 @@ def count_phrases(docs: DataFrame, least: int = 100, longest: int = 5, shard_cha
 
     def count_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches, shard_characters):
-            for hashes, counts in shard.hashed_counts():
-                for at in range(0, len(hashes), 100_000):
-                    part = slice(at, at + 100_000)
-                    yield pa.RecordBatch.from_arrays([pa.array(hashes[part].view(np.int64)), pa.array(counts[part])], ["h", "n"])
+            hashes, counts = shard.hashed_pairs()
+            for at in range(0, len(hashes), 100_000):
+                part = slice(at, at + 100_000)
+                yield pa.RecordBatch.from_arrays([pa.array(hashes[part].view(np.int64)), pa.array(counts[part])], ["h", "n"])
 
     counted = docs.mapInArrow(count_hashes, "h long, n long").groupBy("h").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     bit = F.col("h").bitwiseAND(F.lit((1 << filter_bits) - 1))
