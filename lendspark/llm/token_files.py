@@ -42,12 +42,12 @@ class ByteLevelEncoder:
     """Ids of texts as the tokenizers library gives them, for a byte-level BPE vocabulary.
 
     Such a vocabulary splits a text before every space, save within runs of
-    blanks, so each distinct piece is encoded once and remembered, up to
-    ``remember`` characters of pieces.  Texts with a special token or a space
+    blanks, so pieces and the words in them are encoded once and remembered, up
+    to ``remember`` characters of pieces and twice as many of words.  Texts with a special token or a space
     inside such a run go through the library as a whole.
     """
 
-    def __init__(self, vocabulary_file: str, remember: int = 8_000_000):
+    def __init__(self, vocabulary_file: str, remember: int = 4_000_000):
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_file(vocabulary_file)
@@ -59,7 +59,7 @@ class ByteLevelEncoder:
         printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
         others = iter(range(256, 512))
         self.spelling = {b: b if b in printable else next(others) for b in range(256)}
-        self.remember, self.held = remember, 0
+        self.remember, self.held, self.held_words = remember, 0, 0
         self.known: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
 
@@ -73,6 +73,7 @@ class ByteLevelEncoder:
             ids = [t.id for t in self.tokenize(spelled)]
             found = _PACK[len(ids)](*ids) if len(ids) < len(_PACK) else np.array(ids, "<u4").tobytes()
             self.words[word] = found
+            self.held_words += len(word)
         return found
 
     def _piece(self, piece: str) -> bytes:
@@ -94,8 +95,10 @@ class ByteLevelEncoder:
                 return self._library_ids(text)
         if self.held > self.remember:
             known.clear()
-            self.words.clear()
             self.held = 0
+        if self.held_words > 2 * self.remember:
+            self.words.clear()
+            self.held_words = 0
         found = []
         for piece in rest:
             ids = known.get(piece)
@@ -159,6 +162,15 @@ def expand(symbols: np.ndarray, rules: np.ndarray, first_rule: int) -> np.ndarra
     return symbols
 
 
+def expand_all(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, first_rule: int) -> np.ndarray:
+    """Like :func:`expand`, for many symbols: each rule is expanded once, and its ids are copied from there."""
+    whole = np.concatenate([np.arange(first_rule, dtype=np.uint32), expand(np.arange(len(rules), dtype=np.uint32) + np.uint32(first_rule), rules, first_rule)])
+    size = np.concatenate([np.ones(first_rule, np.int64), lengths.astype(np.int64)])
+    starts, each = (np.cumsum(size) - size)[symbols], size[symbols]
+    ends = np.cumsum(each)
+    return whole[np.repeat(starts - ends + each, each) + np.arange(ends[-1] if len(ends) else 0)]
+
+
 def expansion_lengths(rules: np.ndarray, first_rule: int) -> np.ndarray:
     """How many ids each rule stands for."""
     lengths = np.zeros(len(rules), np.uint64)
@@ -219,7 +231,7 @@ class Block:
 
     def documents(self) -> Iterator[tuple[int | None, int, np.ndarray]]:
         """Id, first token within the block, and tokens of every document."""
-        ids = expand(self.symbols, self.rules, self.first_rule)
+        ids = expand_all(self.symbols, self.rules, self.lengths, self.first_rule)
         if len(ids) != self.tokens:
             raise CorruptTokenFile(f"a block holds {len(ids)} tokens but states {self.tokens}")
         start = 0
@@ -243,7 +255,7 @@ def _encoder(name: str) -> ByteLevelEncoder:
 
 
 def write_token_files(docs: DataFrame, path: str, vocabulary_file: str, end_id: int, file_bytes: int = 32_000_000,
-                      block_tokens: int = 2_000_000) -> None:
+                      block_tokens: int = 1_000_000) -> None:
     """Encode ``doc_id, text`` and write the ids under ``path`` in ascending order of ``doc_id``.
 
     Every document ends with ``end_id``; a null text is empty.  A null
