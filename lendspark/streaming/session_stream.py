@@ -1,9 +1,10 @@
 """Per-session decision counts maintained from a stream of the decision log.
 
-Events are de-duplicated on ``event_id`` in the state store.  Each micro-batch
-adds its counts, and the (session, request) pairs not seen before, to the rows
-of the sessions it touched and writes these rows to a batch-keyed upsert log.
-The current summary keeps each session's row from its latest batch.
+All that must be remembered lies in the state store: which events and which
+requests of a session were seen, and each session's running counts.  Each
+micro-batch reads only its own log rows and writes the rows of the sessions
+it touched to a batch-keyed upsert log.  The current summary keeps each
+session's row from its latest batch.
 """
 
 from __future__ import annotations
@@ -18,48 +19,34 @@ from lendspark.streaming.sinks import read_batches, write_batch
 from lendspark.streaming.transaction_stream import current_rows
 
 
-def _handle(spark: SparkSession, out: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        pairs = batch.select("session_id", "request_id").distinct()
-        seen = read_batches(spark, f"{out}/pairs")
-        if seen is not None:
-            earlier = seen.where(F.col("batch_id") < batch_id).select("session_id", "request_id")
-            pairs = pairs.join(earlier, ["session_id", "request_id"], "left_anti")
-        pairs = pairs.cache()
-        write_batch(pairs, f"{out}/pairs", batch_id)
-        new_requests = pairs.groupBy("session_id").agg(F.count(F.lit(1)).alias("requests"))
-        part = batch.groupBy("session_id").agg(
-            F.count(F.lit(1)).alias("events"),
-            F.count_if(F.col("decision") == APPROVED).alias("approved"),
-            F.count_if(F.col("decision") == REFUSED).alias("refused"),
-            F.min("logged_at").alias("first_at"), F.max("logged_at").alias("last_at"),
-        ).join(new_requests, "session_id", "left").fillna(0, ["requests"])
-        known = read_batches(spark, f"{out}/sessions")
-        if known is not None:
-            known = current_rows(known.where(F.col("batch_id") < batch_id), "session_id")
-            part = part.unionByName(known.join(batch.select("session_id").distinct(), "session_id", "left_semi"))
-        write_batch(add_up(part), f"{out}/sessions", batch_id)
-        pairs.unpersist()
-        batch.unpersist()
+def running_sessions(log: DataFrame) -> DataFrame:
+    """Streaming counts per session; an ``event_id`` counts once, as does a request within its session.
 
-    return handle
-
-
-def add_up(parts: DataFrame) -> DataFrame:
-    """Combine partial counts into one row per session."""
+    A log row is taken apart into an event and a request, so that one
+    de-duplication in the state store serves both counts.  Counts are combined
+    before the shuffle, so a busy session isn't gathered in one task.
+    """
+    event = F.struct(F.lit("event").alias("kind"), F.col("event_id").cast("string").alias("id"), F.lit(None).cast("string").alias("within"))
+    request = F.struct(F.lit("request").alias("kind"), F.col("request_id").alias("id"), F.col("session_id").alias("within"))
+    parts = log.select("session_id", "decision", "logged_at", F.explode(F.array(event, request)).alias("part"))
+    parts = parts.select("session_id", "decision", "logged_at", "part.*").dropDuplicates(["kind", "id", "within"])
+    is_event = F.col("kind") == "event"
     return parts.groupBy("session_id").agg(
-        F.sum("events").cast("long").alias("events"), F.sum("requests").cast("long").alias("requests"),
-        F.sum("approved").cast("long").alias("approved"), F.sum("refused").cast("long").alias("refused"),
-        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
+        F.count_if(is_event).alias("events"),
+        F.count_if(~is_event & F.col("id").isNotNull()).alias("requests"),
+        F.count_if(is_event & (F.col("decision") == APPROVED)).alias("approved"),
+        F.count_if(is_event & (F.col("decision") == REFUSED)).alias("refused"),
+        F.min("logged_at").alias("first_at"),
+        F.max("logged_at").alias("last_at"),
+    )
 
 
 def stream_session_monitor(spark: SparkSession, root: str) -> DataFrame:
     """Run the session stream over the decision log until caught up; return the current summary."""
-    out = output_dir(spark, root, "session_monitor")
-    stream = stream_table(spark, root, "decision_log").dropDuplicates(["event_id"])
-    q = (stream.writeStream.foreachBatch(_handle(spark, out)).option("checkpointLocation", f"{out}/checkpoint")
-         .trigger(availableNow=True).start())
+    out = output_dir(spark, root, "session_counts")
+    q = (running_sessions(stream_table(spark, root, "decision_log")).writeStream.outputMode("update")
+         .foreachBatch(lambda b, i: write_batch(b, f"{out}/sessions", i))
+         .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
     sessions = current_rows(read_batches(spark, f"{out}/sessions"), "session_id")
     return sessions.withColumn("approval_rate", F.col("approved") / F.col("events"))
