@@ -9,6 +9,7 @@ from lendspark.llm._support import stage
 
 _FIRST = -(2**63)
 _KEY_BITS = 63
+_RUN_BITS = 6
 
 
 def _halving(cuts: list, is_left_of) -> Column:
@@ -95,7 +96,7 @@ def shard_by_bytes(rows: DataFrame, shards: int = 40, tolerance: float = 0.002,
     until the cuts are right, and then the rows are exchanged once.  The
     driver sees only counts per candidate, whose number depends on
     ``shards`` and ``probe_bits`` alone.  Shards are exchanged and numbered in
-    up to 32 runs each.  An empty table stays empty; with fewer rows than
+    up to 4,225 runs each, and a group in up to 65.  An empty table stays empty; with fewer rows than
     shards some shards stay empty.
     """
     whole = rows.agg(F.sum("size").alias("n"), F.min("row_id").alias("low"), F.max("row_id").alias("high")).first()
@@ -128,25 +129,21 @@ def shard_by_bytes(rows: DataFrame, shards: int = 40, tolerance: float = 0.002,
         .agg(*[f(c).alias(f"{n}_{c}") for c in ("group_key", "row_id") for n, f in (("low", F.min), ("high", F.max))])
         .collect()
     }
-    # A shard's runs: equal ranges of group_key, or of row_id where it holds one group only.
-    by_row, lows, steps = [], [], []
-    for i in range(shards):
-        r = spans.get(i)
-        one = bool(r) and r["low_group_key"] == r["high_group_key"]
-        key = "row_id" if one else "group_key"
-        by_row.append(int(one))
-        lows.append(r[f"low_{key}"] if r else 0)
-        steps.append(max((r[f"high_{key}"] - r[f"low_{key}"]).bit_length() - 5, 0) if r else 0)
-    at = F.col("shard")
-    key = F.when(_pick(by_row, at) == 1, row).otherwise(group)
-    dealt = dealt.withColumn("run", _shift(key - _pick(lows, at), _pick(steps, at)).cast("int"))
-    first = [0] * (shards * 32)
-    seen = dict.fromkeys(range(shards), 0)
-    for r in sorted(dealt.groupBy("shard", "run").count().collect()):
-        first[r["shard"] * 32 + r["run"]] = seen[r["shard"]]
-        seen[r["shard"]] += r["count"]
+    # A run holds one range of group_key and one of row_id, so that a large group has many runs.
+    at, run = F.col("shard"), F.lit(0)
+    for c in ("group_key", "row_id"):
+        bounds = [(spans[i][f"low_{c}"], spans[i][f"high_{c}"]) if i in spans else (0, 0) for i in range(shards)]
+        steps = [max((high - low).bit_length() - _RUN_BITS, 0) for low, high in bounds]
+        lows = [low >> step for (low, _), step in zip(bounds, steps, strict=True)]
+        run = run * (2**_RUN_BITS + 1) + _shift(F.col(c), _pick(steps, at)) - _pick(lows, at)
+    dealt = dealt.withColumn("run", run.cast("int"))
+    earlier = Window.partitionBy("shard").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    counts = dealt.groupBy("shard", "run").agg(F.count("*").alias("n"))
+    # At most (2**_RUN_BITS + 1)**2 rows a shard, so they can go to every task.
+    first = F.broadcast(counts.select("shard", "run", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first")))
     in_run = F.row_number().over(Window.partitionBy("shard", "run").orderBy("group_key", "row_id"))
-    return dealt.withColumn("slot", in_run - 1 + _pick(first, at * 32 + F.col("run"))).drop("run")
+    numbered = dealt.withColumn("slot", in_run - 1).join(first, ["shard", "run"])
+    return numbered.select(*rows.columns, "shard", (F.col("slot") + F.col("first")).alias("slot"))
 
 
 def shard_documents(docs: DataFrame, shards: int = 40) -> DataFrame:
