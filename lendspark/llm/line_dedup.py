@@ -6,11 +6,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from lendspark.llm._support import stage
+from lendspark.llm._support import partitions, stage
 from lendspark.session import ship_code
 
 _BLANKS = b" \t\n\x0b\x0c\r"
@@ -104,90 +104,141 @@ class CuckooFilter:
         return hit | np.isin(keys, np.array(kept, np.uint64)) if kept else hit
 
 
+class LineFilters:
+    """Cuckoo filters over the keys of repeated lines, one per shard of keys, as the table ``shard, filter``.
+
+    Rows meet the filter of their shard in the same task, so no task needs
+    them all and their number can grow with the lines.
+    """
+
+    def __init__(self, table: DataFrame, shards: int, keys_per_shard: int):
+        self.table, self.shards, self.keys_per_shard = table, shards, keys_per_shard
+
+    @classmethod
+    def build(cls, repeated: DataFrame, keys_per_shard: int = 50_000) -> LineFilters:
+        """Filters that hold each key of ``repeated(k1, k2)``."""
+        empty = cls(repeated.sparkSession.createDataFrame([], "shard int, filter binary"), max(-(-repeated.count() // keys_per_shard), 1), keys_per_shard)
+        return empty.update(repeated.select("k1", "k2", F.lit(True).alias("added")))
+
+    def _shard(self) -> Column:
+        return F.pmod(F.shiftright("k2", 8), F.lit(self.shards)).cast("int").alias("shard")
+
+    def update(self, changes: DataFrame) -> LineFilters:
+        """The filters after inserting or deleting each key of ``changes(k1, k2, added)``."""
+        capacity = self.keys_per_shard
+
+        def change(held, changed):
+            import pickle
+
+            import pandas as pd
+
+            if changed.empty:
+                return held
+            shard = int(changed["shard"].iloc[0])
+            made = CuckooFilter(capacity) if held.empty else pickle.loads(held["filter"].iloc[0])
+            for key, added in zip(changed["k1"].to_numpy().view(np.uint64).tolist(), changed["added"], strict=True):
+                (made.insert if added else made.delete)(key)
+            return pd.DataFrame({"shard": [shard], "filter": [pickle.dumps(made)]})
+
+        ship_code(changes.sparkSession)
+        changes = changes.select("k1", "added", self._shard())
+        table = self.table.groupBy("shard").cogroup(changes.groupBy("shard")).applyInPandas(change, "shard int, filter binary")
+        return LineFilters(stage(table, "line-filters"), self.shards, capacity)
+
+    def screen(self, postings: DataFrame) -> DataFrame:
+        """Leave out the rows of ``postings`` whose key is surely in no filter.
+
+        Shards with many rows, such as that of a line which most documents hold,
+        are cut into pieces by document, each with a copy of the filter.
+        """
+        share = max(postings.count() // (4 * partitions(postings.sparkSession)), 1)
+        keyed = postings.select("*", self._shard())
+        # Only as many shards as there are shares can exceed one, so this table has a bound.
+        large = keyed.groupBy("shard").agg(F.ceil(F.count("*") / share).cast("int").alias("pieces")).where("pieces > 1")
+        large = F.broadcast(stage(large, "large-shards"))
+        pieces = F.coalesce("pieces", F.lit(1))
+        rows = keyed.join(large, "shard", "left").select(
+            "shard", F.pmod(F.xxhash64("doc_id"), pieces).cast("int").alias("piece"), F.lit(None).cast("binary").alias("filter"), "k1", "k2", "doc_id"
+        )
+        nothing = [F.lit(None).cast("long").alias(c) for c in ("k1", "k2", "doc_id")]
+        copies = self.table.join(large, "shard", "left").select("shard", F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece"), "filter", *nothing)
+
+        def passed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            import pickle
+
+            held, owner = None, None
+            for batch in batches:
+                groups = np.stack([batch.column(c).to_numpy() for c in ("shard", "piece")], 1)
+                starts = np.flatnonzero(np.r_[True, (groups[1:] != groups[:-1]).any(1)]) if len(groups) else []
+                for start, end in zip(starts, [*starts[1:], len(groups)], strict=True):
+                    first = batch.column("filter")[int(start)].as_py()
+                    if first is not None:
+                        held, owner = pickle.loads(first), tuple(groups[start])
+                        start += 1
+                    if start < end and owner == tuple(groups[start]):
+                        own = batch.slice(start, end - start).select(["k1", "k2", "doc_id"])
+                        yield own.filter(pa.array(held.contains(own.column("k1").to_numpy().view(np.uint64))))
+
+        together = rows.unionByName(copies).repartition("shard", "piece")
+        return together.sortWithinPartitions("shard", "piece", F.isnull("filter")).mapInArrow(passed, _POSTING)
+
+
 class LineIndex:
-    """Which documents hold which lines: postings, and exact reference counts made from them.
+    """Which documents hold which lines: postings, exact reference counts, and filters of the repeated lines.
 
     ``postings`` has a row per document and line key; ``counts`` has for each key
-    the number of documents ``n`` and the largest of them, ``keeper``.  Both
-    are plain tables.  Inserting documents and then deleting them gives the
-    counts from before, so a deduplication can always be undone.
+    the number of documents ``n`` and the largest of them, ``keeper``; ``filters``
+    hold the keys of at least ``min_docs`` documents.  Inserting documents and
+    then deleting them gives the counts from before, and the filters forget
+    what is no longer repeated, so a deduplication can always be undone.
     """
 
-    def __init__(self, postings: DataFrame, counts: DataFrame | None = None):
-        self.postings = postings
+    def __init__(self, postings: DataFrame, min_docs: int = 3, counts: DataFrame | None = None, filters: LineFilters | None = None):
+        self.postings, self.min_docs = postings, min_docs
         self.counts = self._count(postings) if counts is None else counts
+        self.repeated = self.counts.where(F.col("n") >= min_docs)
+        if filters is None:
+            self.repeated = stage(self.repeated, "repeated-lines")
+            filters = LineFilters.build(self.repeated)
+        elif self.repeated.count() > 1.2 * filters.shards * filters.keys_per_shard:
+            filters = LineFilters.build(self.repeated, filters.keys_per_shard)
+        self.filters = filters
 
     @staticmethod
     def _count(postings: DataFrame) -> DataFrame:
         return postings.groupBy("k1", "k2").agg(F.count("*").alias("n"), F.max("doc_id").alias("keeper"))
 
+    def _changed(self, postings: DataFrame, counts: DataFrame, touched: DataFrame) -> LineIndex:
+        """The index with new tables, and with filters that follow the keys in ``touched`` which became repeated or ceased to be."""
+        before, after = (c.where(F.col("n") >= self.min_docs).join(touched, ["k1", "k2"], "left_semi").select("k1", "k2") for c in (self.counts, counts))
+        gained = after.join(before, ["k1", "k2"], "left_anti").withColumn("added", F.lit(True))
+        lost = before.join(after, ["k1", "k2"], "left_anti").withColumn("added", F.lit(False))
+        return LineIndex(postings, self.min_docs, counts, self.filters.update(gained.unionByName(lost)))
+
     def insert(self, docs: DataFrame, min_chars: int = 20) -> LineIndex:
         """The index with ``docs``, none of which it holds yet."""
         new = stage(line_postings(docs, min_chars), "postings")
         counts = self.counts.unionByName(self._count(new))
         counts = counts.groupBy("k1", "k2").agg(F.sum("n").alias("n"), F.max("keeper").alias("keeper"))
-        return LineIndex(stage(self.postings.unionByName(new), "postings"), stage(counts, "line-counts"))
+        postings = stage(self.postings.unionByName(new), "postings")
+        return self._changed(postings, stage(counts, "line-counts"), new.select("k1", "k2"))
 
     def delete(self, ids: DataFrame) -> LineIndex:
         """The index without the documents in ``ids(doc_id)``; only the keys of their lines are counted anew."""
         ids = ids.select("doc_id").distinct()
         left = stage(self.postings.join(ids, "doc_id", "left_anti"), "postings")
-        touched = self.postings.join(ids, "doc_id").select("k1", "k2").distinct()
+        touched = stage(self.postings.join(ids, "doc_id").select("k1", "k2").distinct(), "touched-lines")
         counts = self.counts.join(touched, ["k1", "k2"], "left_anti").unionByName(
             self._count(left.join(touched, ["k1", "k2"], "left_semi"))
         )
-        return LineIndex(left, stage(counts, "line-counts"))
-
-
-def build_filters(repeated: DataFrame, keys_per_shard: int = 50_000) -> DataFrame:
-    """Return ``shard, shards, filter``: cuckoo filters over the keys of ``repeated``, one per shard of keys."""
-    shards = max(-(-repeated.count() // keys_per_shard), 1)
+        return self._changed(left, stage(counts, "line-counts"), touched)
 
-    def build(frame):
-        import pickle
+    def find_repeated(self, postings: DataFrame) -> DataFrame:
+        """The rows of ``postings`` whose line at least ``min_docs`` documents of the index hold, with ``n`` and ``keeper``."""
+        return self.filters.screen(postings).join(self.repeated, ["k1", "k2"])
 
-        import pandas as pd
 
-        made = CuckooFilter(len(frame))
-        for key in frame["k1"].to_numpy().view(np.uint64).tolist():
-            made.insert(key)
-        return pd.DataFrame({"shard": [int(frame["shard"].iloc[0])], "shards": [shards], "filter": [pickle.dumps(made)]})
-
-    ship_code(repeated.sparkSession)
-    keyed = repeated.select("k1", F.pmod(F.shiftright("k2", 8), F.lit(shards)).cast("int").alias("shard"))
-    return keyed.groupBy("shard").applyInPandas(build, "shard int, shards int, filter binary")
-
-
-def screen(postings: DataFrame, filters: DataFrame, most_bytes: int = 64_000_000) -> DataFrame:
-    """Leave out postings whose key is surely in no filter.
-
-    The filters go to every task while they take up to ``most_bytes`` together
-    (about 25 million repeated lines).  Beyond that all postings pass: the exact
-    join that follows gives the same result and only moves more rows.
-    """
-    import pickle
-
-    if (filters.agg(F.sum(F.octet_length("filter")).alias("n")).first()["n"] or 0) > most_bytes:
-        return postings
-    rows = filters.collect()
-    shards = rows[0]["shards"] if rows else 1
-    held = postings.sparkSession.sparkContext.broadcast({r["shard"]: bytes(r["filter"]) for r in rows})
-
-    def passed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filters = {shard: pickle.loads(data) for shard, data in held.value.items()}
-        for batch in batches:
-            keys = batch.column("k1").to_numpy().view(np.uint64)
-            shard = (batch.column("k2").to_numpy() >> 8) % shards
-            hit = np.zeros(len(keys), bool)
-            for s, made in filters.items():
-                mine = shard == s
-                hit[mine] = made.contains(keys[mine])
-            yield batch.filter(pa.array(hit))
-
-    return postings.mapInArrow(passed, _POSTING)
-
-
-def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, index: LineIndex | None = None) -> DataFrame:
     """Drop every long line that at least ``min_docs`` documents hold, except in the largest ``doc_id``.
 
     Lines are cut at line feeds and compared without blanks at their ends and
@@ -195,12 +246,15 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3)
     stay.  Returns ``docs`` with the new ``text`` and two more columns,
     ``lines_before`` and ``lines_dropped``, which replace columns of those
     names.  A null text counts as one empty line and becomes an empty text.
+    A repeated row counts as a document of its own.
+
+    With ``index``, which must hold ``docs`` and may hold many more documents,
+    its counts and its ``min_docs`` decide; only ``docs`` are read and cleaned.
     """
-    index = LineIndex(stage(line_postings(docs, min_chars), "postings"))
-    repeated = stage(index.counts.where(F.col("n") >= min_docs), "repeated-lines")
-    found = screen(index.postings, build_filters(repeated))
+    postings = stage(line_postings(docs, min_chars), "postings")
+    index = index or LineIndex(postings, min_docs)
     gone = (
-        found.join(repeated, ["k1", "k2"])
+        index.find_repeated(postings)
         .where("doc_id <> keeper")
         .groupBy("doc_id")
         .agg(F.flatten(F.collect_list(F.array("k1", "k2"))).alias("_gone"))
