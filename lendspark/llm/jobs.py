@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,15 +118,15 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def document_toxicity(spark: SparkSession, root: str, docs: DataFrame) -> DataFrame:
-    """Score ``docs`` with what the labels of three quarters of the documents in ``root`` teach."""
-    labels = _read(spark, root, "labels").where(_remainder(4) != 2)
-    return toxicity.score_toxicity(docs, _read(spark, root, "documents"), labels)
+def toxicity_scorer(spark: SparkSession, root: str) -> Callable[[Column], Column]:
+    """A column function that scores texts with what the labels of three quarters of the documents in ``root`` teach."""
+    return toxicity.toxicity_scorer(_read(spark, root, "documents"), _read(spark, root, "labels").where(_remainder(4) != 2))
 
 
 def toxicity_scores(spark: SparkSession, root: str, threshold: float = 0.3) -> DataFrame:
     """Score every document's toxicity; the labels of a quarter of the documents are held out."""
-    scored = document_toxicity(spark, root, _read(spark, root, "documents"))
+    score = toxicity_scorer(spark, root)
+    scored = _read(spark, root, "documents").select("doc_id", score(F.col("text")).alias("score"))
     return scored.select(
         "doc_id", (_remainder(4) == 2).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
     )

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendspark.llm._support import stage
@@ -140,7 +140,7 @@ def fit_toxicity(texts: DataFrame, labels: DataFrame, rows_per_class: int = 3000
     shared = b" ".join(w.encode() for w in common).rjust(100) + b" "
     marks = [_marks(by_class[c], used[c], by_class[1 - c], used[1 - c]) for c in (0, 1)]
     parts = (*marks, shared)
-    tuning = _with_features(second, parts, "toxic").toPandas()
+    tuning = second.select("toxic", _features(parts)(F.col("text")).alias("features")).toPandas()
     if tuning["toxic"].nunique() < 2:
         return totals[1] / sum(totals.values())
     truth = tuning["toxic"].to_numpy()
@@ -148,33 +148,36 @@ def fit_toxicity(texts: DataFrame, labels: DataFrame, rows_per_class: int = 3000
     return parts, _fit_logistic(np.array(tuning["features"].tolist()), truth, weight)
 
 
-def _with_features(df: DataFrame, parts: tuple[bytes, bytes, bytes], key: str) -> DataFrame:
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _features(parts: tuple[bytes, bytes, bytes], beta: np.ndarray | None = None) -> Callable[[Column], Column]:
+    """A column function that gives a text's features or, with ``beta``, its probability."""
+
+    def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         distance = CompressionDistance(*parts)
-        for whole in batches:
-            for at in range(0, whole.num_rows, 1000):
-                batch = whole.slice(at, 1000)
-                values = distance.features(batch.column("text").to_pylist())
-                yield pa.RecordBatch.from_arrays([batch.column(key), pa.array(values.tolist(), pa.list_(pa.float64()))], [key, "features"])
+        for batch in batches:
+            found = [distance.features(batch.slice(at, 1000).to_pylist()) for at in range(0, len(batch), 1000)]
+            values = np.vstack(found) if found else np.zeros((0, len(LEVELS)))
+            if beta is None:
+                yield pa.array(values.tolist(), pa.list_(pa.float64()))
+            else:
+                yield pa.array(1 / (1 + np.exp(-(values @ beta[:-1] + beta[-1]))), pa.float64())
 
-    kind = df.schema[key].dataType.simpleString()
-    return df.select(key, "text").mapInArrow(measure, f"{key} {kind}, features array<double>")
+    return F.arrow_udf(measure, "array<double>" if beta is None else "double")
 
 
-def score_toxicity(docs: DataFrame, texts: DataFrame, labels: DataFrame, rows_per_class: int = 3000) -> DataFrame:
-    """Return ``doc_id, score`` for every document: the probability that it is labelled toxic.
+def toxicity_scorer(texts: DataFrame, labels: DataFrame, rows_per_class: int = 3000) -> Callable[[Column], Column]:
+    """Learn from ``texts`` and ``labels`` (see :func:`fit_toxicity`) a column function from a text to its score.
 
-    ``texts`` and ``labels`` hold the rows to learn from (see :func:`fit_toxicity`).
+    The score is the probability that the text is labelled toxic.  It needs no
+    shuffle, so a table can be filtered by it in the pass that reads it.
     Null and empty texts have no windows and get the score of a text without
     any sign of toxicity.  Without rows of both classes, all texts get the
     share of toxic rows.
     """
     fitted = fit_toxicity(texts, labels, rows_per_class)
-    if isinstance(fitted, float):
-        return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(fitted).alias("score"))
-    parts, beta = fitted
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    logit = F.lit(float(beta[-1]))
-    for i, b in enumerate(beta[:-1]):
-        logit = logit + F.col("features")[i] * float(b)
-    return _with_features(docs, parts, "doc_id").select("doc_id", (1 / (1 + F.exp(-logit))).alias("score"))
+    return (lambda text: F.lit(fitted)) if isinstance(fitted, float) else _features(*fitted)
+
+
+def score_toxicity(docs: DataFrame, texts: DataFrame, labels: DataFrame, rows_per_class: int = 3000) -> DataFrame:
+    """Return ``doc_id, score`` for every row of ``docs``, scored by :func:`toxicity_scorer`."""
+    score = toxicity_scorer(texts, labels, rows_per_class)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), score(F.col("text")).alias("score"))
