@@ -31,7 +31,7 @@ class CompressionDistance:
     the difference.  Lengths of seen words are remembered.
     """
 
-    def __init__(self, ordinary: bytes, toxic: bytes, shared: bytes, remember: int = 1_000_000):
+    def __init__(self, ordinary: bytes, toxic: bytes, shared: bytes, remember: int = 200_000):
         self.carrier = shared[-80:]
         self.pair = [self._compressor(marks + shared) for marks in (ordinary, toxic)]
         self.remember = remember
@@ -49,19 +49,20 @@ class CompressionDistance:
 
     def features(self, texts: list[str | None]) -> np.ndarray:
         """For each text, the log share of its windows that save at least each of ``LEVELS`` bytes."""
-        split = [_windows(t) for t in texts]
-        if len(self.known) > self.remember:
-            self.known.clear()
         known = self.known
-        for word in {w for words in split for w in words} - known.keys():
-            window = b" " + word + b" " + self.carrier
-            ordinary, toxic = (len(c.compress(window)) for c in self.pair)
-            known[word] = min(max(ordinary - toxic, 0), LEVELS[-1])
         out = np.zeros((len(texts), len(LEVELS)))
-        for i, words in enumerate(split):
-            if words:
-                saved = np.bincount([known[w] for w in words], minlength=LEVELS[-1] + 1)[::-1].cumsum()[::-1]
-                out[i] = np.log1p(1000 * saved[list(LEVELS)] / len(words))
+        for i, text in enumerate(texts):
+            words = _windows(text)
+            if not words:
+                continue
+            if len(known) > self.remember:
+                known.clear()
+            for word in {w for w in words if w not in known}:
+                window = b" " + word + b" " + self.carrier
+                ordinary, toxic = (len(c.compress(window)) for c in self.pair)
+                known[word] = min(max(ordinary - toxic, 0), LEVELS[-1])
+            saved = np.bincount([known[w] for w in words], minlength=LEVELS[-1] + 1)[::-1].cumsum()[::-1]
+            out[i] = np.log1p(1000 * saved[list(LEVELS)] / len(words))
         return out
 
 
