@@ -13,6 +13,7 @@ from lendspark.operators import calibration as CAL
 from lendspark.operators import evaluation as E
 from lendspark.operators import sampling as S
 from lendspark.operators.ranking import exact_rank
+from lendspark.operators.trees import TreeParams, grow_trees
 from tests.oracle import data_root
 
 # A made-up ensemble of two small trees over three features.
@@ -142,3 +143,21 @@ def test_stratified_split_and_folds_are_stratified_and_stable(spark):
     for _, g in folds.groupby("bon_payeur"):
         sizes = g.fold.value_counts()
         assert len(sizes) == 5 and sizes.max() - sizes.min() <= 1
+
+
+def test_margin_follows_each_tree_from_its_root():
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(300, 4))
+    trees = grow_trees(x, (x[:, 0] * x[:, 1] > 0).astype(float), TreeParams(trees=7, depth=3))
+
+    def walk(row):
+        total = trees.start
+        for feature, threshold, value in zip(trees.feature, trees.threshold, trees.value):
+            node = 0
+            while node < len(feature):
+                node = 2 * node + 1 + int(row[feature[node]] > threshold[node])
+            total += value[node - len(feature)]
+        return total
+
+    assert np.allclose(trees.margin(x, block=70), [walk(row) for row in x])
+    assert (trees.threshold < np.inf).any() and (trees.cover[:, 0] == trees.cover[:, -8:].sum(1)).all()
