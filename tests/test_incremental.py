@@ -59,3 +59,21 @@ def test_later_arrivals_end_equal_to_a_rebuild(spark, tmp_path, days_per_load):
     _add(spark, root, "borrowers", [_borrower(c, 0) for c in "abcd"], "overwrite")
     third, same = check()
     assert third["d"][-1] == third["b"][-1] == 0 and same == more
+
+
+def test_a_long_backlog_takes_no_jobs_per_day(spark, tmp_path):
+    def jobs(days):
+        root, group = f"{tmp_path}/{days}", f"backlog-{days}"
+        _add(spark, root, "borrowers", [_borrower("a", 1)])
+        _add(spark, root, "telco_usage", [{"client_id": "a", "nb_recharges_6m": 5}])
+        start = dt.datetime(2024, 6, 1, 10)
+        _add(spark, root, "momo_tx", [_tx(i, "a", start + dt.timedelta(days=i)) for i in range(days)])
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            assert [r[1] for r in upsert_client_features(spark, root).collect()] == [days]
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert last_applied(spark, output_dir(spark, root, "client_features"))[0] == days
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(20) < jobs(2) + 10
