@@ -13,7 +13,7 @@ import re
 import struct
 import sys
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from uuid import uuid4
 
@@ -38,16 +38,38 @@ class CorruptTokenFile(ValueError):
     """A token file is cut short or isn't one."""
 
 
+class Remembered(dict):
+    """Encoded texts by text; a missing one is encoded when it is asked for.
+
+    Every ``limit`` characters, those not asked for since the last time are forgotten.
+    """
+
+    def __init__(self, encode: Callable[[str], bytes], limit: int):
+        super().__init__()
+        self.encode, self.limit, self.held, self.older = encode, limit, 0, {}
+
+    def __missing__(self, text: str) -> bytes:
+        found = self.older.get(text)
+        if found is None:
+            found = self.encode(text)
+        if self.held > self.limit:
+            self.older, self.held = dict(self), 0
+            self.clear()
+        self[text] = found
+        self.held += len(text) + 1
+        return found
+
+
 class ByteLevelEncoder:
     """Ids of texts as the tokenizers library gives them, for a byte-level BPE vocabulary.
 
     Such a vocabulary splits a text before every space, save within runs of
     blanks, so pieces and the words in them are encoded once and remembered, up
-    to ``remember`` characters of pieces and twice as many of words.  Texts with a special token or a space
+    to twice ``remember`` characters of each.  Texts with a special token or a space
     inside such a run go through the library as a whole.
     """
 
-    def __init__(self, vocabulary_file: str, remember: int = 4_000_000):
+    def __init__(self, vocabulary_file: str, remember: int = 2_000_000):
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_file(vocabulary_file)
@@ -59,27 +81,29 @@ class ByteLevelEncoder:
         printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
         others = iter(range(256, 512))
         self.spelling = {b: b if b in printable else next(others) for b in range(256)}
-        self.remember, self.held, self.held_words = remember, 0, 0
-        self.known: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        self.known, self.words = Remembered(self._after_space, remember), Remembered(self._word, remember)
 
     def _library_ids(self, text: str) -> bytes:
         return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _word(self, word: str) -> bytes:
-        found = self.words.get(word)
-        if found is None:
-            spelled = word.encode().decode("latin-1").translate(self.spelling)
-            ids = [t.id for t in self.tokenize(spelled)]
-            found = _PACK[len(ids)](*ids) if len(ids) < len(_PACK) else np.array(ids, "<u4").tobytes()
-            self.words[word] = found
-            self.held_words += len(word)
-        return found
+        spelled = word.encode().decode("latin-1").translate(self.spelling)
+        ids = [t.id for t in self.tokenize(spelled)]
+        return _PACK[len(ids)](*ids) if len(ids) < len(_PACK) else np.array(ids, "<u4").tobytes()
 
     def _piece(self, piece: str) -> bytes:
-        if self.rare.isdisjoint(piece):
-            return b"".join(map(self._word, _WORDS.findall(piece)))
-        return self._library_ids(piece)
+        if not self.rare.isdisjoint(piece):
+            return self._library_ids(piece)
+        words = _WORDS.findall(piece)
+        if len(words) == 1:
+            return self._word(piece)
+        # A word with its space is remembered as the piece that it would be on its own.
+        return b"".join([self.known[w[1:]] if w[0] == " " and not w[1:2].isspace() and w != " " else self.words[w] for w in words])
+
+    def _after_space(self, piece: str) -> bytes:
+        if not piece or piece[0].isspace():
+            raise KeyError(piece)  # its ids depend on what comes before the space
+        return self._piece(" " + piece)
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as little-endian unsigned 32-bit numbers."""
@@ -90,25 +114,9 @@ class ByteLevelEncoder:
         try:
             return b"".join([self._piece(first), *map(known.__getitem__, rest)])
         except KeyError:
-            # Pieces that start with a blank aren't remembered, so texts with runs of blanks always get here.
             if _INNER_SPACE.search(text):
                 return self._library_ids(text)
-        if self.held > self.remember:
-            known.clear()
-            self.held = 0
-        if self.held_words > 2 * self.remember:
-            self.words.clear()
-            self.held_words = 0
-        found = []
-        for piece in rest:
-            ids = known.get(piece)
-            if ids is None:
-                ids = self._piece(" " + piece)
-                if piece and not piece[0].isspace():
-                    known[piece] = ids
-                    self.held += len(piece) + 1
-            found.append(ids)
-        return b"".join([self._piece(first), *found])
+        return b"".join([self._piece(first), *(known[p] if p and not p[0].isspace() else self._piece(" " + p) for p in rest)])
 
 
 def compress(ids: np.ndarray, first_rule: int, least: int = 16, least_gain: float = 0.02) -> tuple[np.ndarray, np.ndarray]:

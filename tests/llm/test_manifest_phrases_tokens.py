@@ -121,6 +121,15 @@ def test_ids_equal_the_library_and_a_grammar_expands_to_them():
         assert (token_files.expand(symbols, rules, 100) == ids).all() and len(symbols) <= len(ids)
 
 
+def test_frequent_words_stay_remembered_while_rare_ones_are_forgotten():
+    encoder, asked = token_files.ByteLevelEncoder(VOCABULARY, remember=2_000), Counter()
+    tokenize = encoder.tokenize
+    encoder.tokenize = lambda word: asked.update([word]) or tokenize(word)
+    for i in range(3_000):
+        encoder.encode(f"a frequent {'x' * (i % 7)}y{'z' * (i // 7)}"[:60])
+    assert max(asked[w] for w in asked if w.endswith("frequent")) == 1
+
+
 def test_single_documents_are_read_from_a_block():
     rows = [np.array([1, 2, 3, i % 4, 2], "<u4").tobytes() * (i % 9) for i in range(300)]
     block = token_files.Block(token_files.Block.pack([None, *range(1, 300)], rows, 100))
