@@ -75,6 +75,31 @@ def test_treeshap_matches_brute_force_shapley(x):
     assert ens.base_value + phi.sum() == pytest.approx(full)
 
 
+def test_deep_trees_match_brute_force_with_few_entries_per_row():
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(2_000, 4))
+    ens = grow_trees(x, (x[:, 0] * x[:, 1] + x[:, 2] > x[:, 3]).astype(float), TreeParams(trees=3))
+
+    def value(row, subset, tree, node=0):
+        if node >= ens.feature.shape[1]:
+            return ens.value[tree, node - ens.feature.shape[1]]
+        f, left, right = ens.feature[tree, node], 2 * node + 1, 2 * node + 2
+        if f in subset:
+            return value(row, subset, tree, right if row[f] > ens.threshold[tree, node] else left)
+        cover = ens.cover[tree]
+        return sum(cover[c] * value(row, subset, tree, c) for c in (left, right) if cover[c]) / cover[node]
+
+    tables = A.attribution_tables(ens)
+    for row, phi in zip(x[:5], A.shap_matrix(tables, x[:5])):
+        want = np.zeros(4)
+        for order in itertools.permutations(range(4)):
+            for k, f in enumerate(order):
+                want[f] += sum(value(row, order[:k + 1], t) - value(row, order[:k], t) for t in range(3)) / 24
+        assert np.allclose(phi, want, atol=1e-12)
+    # Groups times nodes of a group: what a row looks up and adds in each tree.
+    assert tables.parts.shape[1] * tables.parts.shape[3] <= 48
+
+
 def pava(y, x):
     """Reference isotonic fit: pool equal inputs, then pool adjacent violators."""
     df = pd.DataFrame({"x": x, "y": y}).groupby("x").agg(s=("y", "sum"), n=("y", "size")).reset_index()
