@@ -31,7 +31,8 @@ def read_named_csv(spark: SparkSession, path: str, schema: T.StructType, spare_c
     if lacking:
         raise SchemaMismatch(f"{lacking['file']}: the header lacks {lacking['lacking']}")
     places = headers.select("file", "first", F.transform(wanted, lambda n: F.array_position("names", n).cast("int")).alias("places"))
-    found = rows.join(places, "file").where(F.col("at") > F.col("first"))
+    # One row per file, so every task gets all of them and the rows stay where they were read.
+    found = rows.join(F.broadcast(places), "file").where(F.col("at") > F.col("first"))
     columns = []
     for i, f in enumerate(schema):
         text = F.get("cells", F.get("places", F.lit(i)) - 1)

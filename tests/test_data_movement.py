@@ -4,6 +4,7 @@ import datetime as dt
 
 
 from lendspark.operators.transactions import activity_snapshots
+from lendspark.sources.csv_import import read_named_csv
 from lendspark.sources.schemas import TABLES
 
 
@@ -18,3 +19,17 @@ def test_snapshots_shuffle_days_and_not_their_copies(spark):
     assert "hashpartitioning(snapshot" not in plan(got)
     totals = {(r["snapshot"].month, r["client_id"]): r["nb_transactions_total"] for r in got.collect()}
     assert totals == {(1, "c0"): 1, (1, "c1"): 1, (2, "c0"): 2, (2, "c1"): 2, (3, "c0"): 3, (3, "c1"): 3}
+
+
+def test_csv_import_leaves_rows_where_they_were_read(spark, tmp_path):
+    names = TABLES["telco_usage"].fieldNames()
+    (tmp_path / "a.csv").write_text(",".join(names) + "\nc1,1,2.5,,,,3,0\n")
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        rows = read_named_csv(spark, str(tmp_path), TABLES["telco_usage"])
+        assert "SortMergeJoin" not in plan(rows)
+        assert [tuple(r) for r in rows.collect()] == [("c1", 1, 2.5, None, None, None, 3, 0)]
+    finally:
+        spark.conf.set(key, before)
