@@ -2,8 +2,15 @@
 
 import datetime as dt
 
+import numpy as np
+from pyspark.sql import functions as F
 
+from lendspark.operators import model as ML
+from lendspark.operators.attribution import attribution_tables
+from lendspark.operators.matrix import FEATURES
+from lendspark.operators.scoring import score_features
 from lendspark.operators.transactions import activity_snapshots
+from lendspark.operators.trees import TreeParams, grow_trees
 from lendspark.sources.csv_import import read_named_csv
 from lendspark.sources.schemas import TABLES
 
@@ -33,3 +40,17 @@ def test_csv_import_leaves_rows_where_they_were_read(spark, tmp_path):
         assert [tuple(r) for r in rows.collect()] == [("c1", 1, 2.5, None, None, None, 3, 0)]
     finally:
         spark.conf.set(key, before)
+
+
+def test_scoring_reads_its_rows_once(spark):
+    x = np.random.default_rng(1).random((200, len(FEATURES)))
+    trees = grow_trees(x, (x[:, 0] > 0.5).astype(float), TreeParams(trees=3))
+    bundle = ML.ModelBundle(trees, [(trees, np.array([[0.0, 0.0], [1.0, 1.0]]))])
+    value = F.when(F.col("id") % 3 != 0, F.col("id") / 10)
+    feats = spark.range(10).select(F.col("id").alias("client_id"), *[value.alias(f) for f in FEATURES])
+    out = score_features(feats, bundle, attribution_tables(trees))
+    assert plan(out).count("Range (") == 1
+    rows = {r["client_id"]: r for r in out.collect()}
+    failed = {i for i, r in rows.items() if r["error"]}
+    assert len(rows) == 10 and failed == {0, 3, 6, 9}
+    assert all((r["score"] == 0 and r["proba"] == 0 and r["shap_factors"] == []) == (i in failed) for i, r in rows.items())
