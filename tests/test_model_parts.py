@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import time
 
 import numpy as np
 import pandas as pd
@@ -100,6 +101,22 @@ def test_deep_trees_match_brute_force_with_few_entries_per_row():
     assert tables.parts.shape[1] * tables.parts.shape[3] <= 48
 
 
+def test_attributions_take_no_longer_than_ten_predictions():
+    x = np.random.default_rng(3).random((2_000, 39))
+    ens = grow_trees(x, (x[:, 0] + x[:, 1] > 1).astype(float), TreeParams(trees=100))
+    tables = A.attribution_tables(ens)
+
+    def seconds(work):
+        times = []
+        for _ in range(5):
+            start = time.perf_counter()
+            work(x)
+            times.append(time.perf_counter() - start)
+        return min(times)
+
+    assert seconds(lambda rows: A.shap_matrix(tables, rows)) < 10 * seconds(ens.margin)
+
+
 def pava(y, x):
     """Reference isotonic fit: pool equal inputs, then pool adjacent violators."""
     df = pd.DataFrame({"x": x, "y": y}).groupby("x").agg(s=("y", "sum"), n=("y", "size")).reset_index()
