import_raw_csv: find the CSV headers without sorting the rows

Symptom: import_raw_csv spilled to disk while it looked for the header of each file.
Evidence: The header texts were picked by an aggregate that Spark can only run over sorted input, so each task sorted whole rows: 501 MB spilled and up to 285 MB of execution memory in a task, over 3.2 million transactions with 3 GB of heap.
Fix: Keep one number per declared column, its place in the header, which a hash aggregate holds in a few bytes per file.
Effect: at 1 GB of input CPU 2089 -> 1955 s, shuffle 0.00 -> 0.00 GB, spill 5.05 -> 0.00 GB, read 12.22 -> 12.22 GB, longest task 44 -> 58 s, peak JVM execution memory of a task 940 -> 34 MB; at 6 GB of input CPU 9048 -> 8073 s, shuffle 0.00 -> 0.00 GB, spill 30.83 -> 0.00 GB, read 73.33 -> 73.33 GB, longest task 48 -> 64 s, peak JVM execution memory of a task 1208 -> 34 MB; with hot keys, at 1 GB of input CPU 1927 -> 1768 s, shuffle 0.00 -> 0.00 GB, spill 4.97 -> 0.00 GB, read 12.14 -> 12.14 GB, longest task 62 -> 48 s, peak JVM execution memory of a task 940 -> 34 MB.

@@ -25,14 +25,16 @@ def read_named_csv(spark: SparkSession, path: str, schema: T.StructType, spare_c
     # With multiLine a file is read by one task from its start, so its first row is the header.
     rows = rows.select(F.array(*cells.fieldNames()).alias("cells"), F.col("_metadata.file_path").alias("file"),
                        F.monotonically_increasing_id().alias("at"))
-    headers = rows.groupBy("file").agg(F.min_by("cells", "at").alias("names"), F.min("at").alias("first"))
-    wanted = F.array(*[F.lit(f.name) for f in schema])
-    lacking = headers.select("file", F.array_except(wanted, "names").alias("lacking")).where(F.size("lacking") > 0).first()
+    # A file's header is kept as one number per declared column, 0 if it lacks it: texts would need a sort of all rows.
+    places = [F.min_by(F.array_position("cells", F.lit(f.name)).cast("int"), "at").alias(f"_{i}") for i, f in enumerate(schema)]
+    headers = rows.groupBy("file").agg(F.min("at").alias("first"), *places).select(
+        "file", "first", F.array(*[F.col(f"_{i}") for i in range(len(schema))]).alias("places"))
+    lacking = headers.where(F.array_contains("places", 0)).first()
     if lacking:
-        raise SchemaMismatch(f"{lacking['file']}: the header lacks {lacking['lacking']}")
-    places = headers.select("file", "first", F.transform(wanted, lambda n: F.array_position("names", n).cast("int")).alias("places"))
+        names = [f.name for f, place in zip(schema, lacking["places"]) if not place]
+        raise SchemaMismatch(f"{lacking['file']}: the header lacks {names}")
     # One row per file, so every task gets all of them and the rows stay where they were read.
-    found = rows.join(F.broadcast(places), "file").where(F.col("at") > F.col("first"))
+    found = rows.join(F.broadcast(headers), "file").where(F.col("at") > F.col("first"))
     columns = []
     for i, f in enumerate(schema):
         text = F.get("cells", F.get("places", F.lit(i)) - 1)

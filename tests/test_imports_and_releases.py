@@ -17,6 +17,7 @@ from lendspark.operators.trees import TreeParams, grow_trees
 from lendspark.plans import portfolio
 from lendspark.plans._common import load
 from lendspark.plans.imports import import_raw_csv
+from lendspark.sources.csv_import import read_named_csv
 from lendspark.sources.files import write_csv
 from lendspark.sources.model_store import ModelStore
 from lendspark.sources.schemas import TABLES
@@ -44,8 +45,6 @@ def test_csv_import_of_odd_text_and_wrong_files(spark, tmp_path):
     odd = ['"a ""b"", c"', '"x\r\ny\nz"', '" 007 "', '""', ""]
     (folder / "a.csv").write_text(",".join(columns) + "\n" + "".join(f"{v},1,2.5,,,,3,0\n" for v in odd), newline="")
     (folder / "b.csv").write_text("extra," + ",".join(reversed(columns)) + "\ne,0,3,,,,2.5,1,other order\n", newline="")
-    from lendspark.sources.csv_import import read_named_csv
-
     rows = read_named_csv(spark, str(folder), TABLES["telco_usage"]).collect()
     assert {tuple(r) for r in rows} == {(v, 1, 2.5, None, None, None, 3, 0) for v in ('a "b", c', "x\r\ny\nz", " 007 ", "", None, "other order")}
     (folder / "c.csv").write_text(",".join(columns) + "\nc,one,2.5,,,,3,0\n")
@@ -56,6 +55,16 @@ def test_csv_import_of_odd_text_and_wrong_files(spark, tmp_path):
         read_named_csv(spark, str(folder), TABLES["telco_usage"])
 
 
+def test_csv_headers_are_found_without_sorting_the_rows(spark, tmp_path):
+    columns = TABLES["telco_usage"].fieldNames()
+    (tmp_path / "a.csv").write_text(",".join(columns) + "\n")
+    (tmp_path / "b.csv").write_text(",".join(columns[:-2]) + ",other\n")
+    with pytest.raises(SchemaMismatch, match=rf"b\.csv: the header lacks \['{columns[-2]}', '{columns[-1]}'\]"):
+        read_named_csv(spark, str(tmp_path), TABLES["telco_usage"])
+    plan = read_named_csv(spark, f"{tmp_path}/a.csv", TABLES["telco_usage"])._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+
 def test_request_files_are_loaded_once_in_any_order(spark, tmp_path):
     raw = load(spark, data_root("odd"), "scoring_requests").orderBy("received_at").limit(300).collect()
     parts = [raw[i::3] for i in range(3)]
