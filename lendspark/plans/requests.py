@@ -60,7 +60,7 @@ def serving_skew_report(spark: SparkSession, root: str) -> DataFrame:
     checked = R.validate_requests(R.decode_requests(load(spark, root, "scoring_requests")))
     valid = checked.where(F.col("valid")).withColumn("client_id", R.client_id_of(F.col("item")))
     served = R.request_features(valid, ("client_id",))
-    measured = M.build_feature_matrix(load(spark, root, "borrowers"), load(spark, root, "momo_tx"),
+    measured = M.build_feature_matrix(load(spark, root, "borrowers"), X.together_by_client(load(spark, root, "momo_tx")),
                                       load(spark, root, "telco_usage"), X.DEFAULT_AS_OF)
     pairs = serving_skew.pair_features(served, measured)
     path = output_dir(spark, root, "serving_skew", "pairs")
