upsert_client_features: hold less of the clients' history in each task

Symptom: upsert_client_features spilled to disk while it computed features.
Evidence: Over 3.2 million transactions with 800 MB of heap, 917 MB were spilled. Updates sorted the whole history of the touched clients to find it, then dropped copies and took medians in the same task; a large client's rows all lay in one task.
Fix: Find the history with a hash table of the touched clients, one row each, and bring the transactions together by ranges of client and tx_id, which splits large clients. The first load does the same and shuffles its rows once instead of twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2006 -> 1843 s, shuffle 7.60 -> 6.18 GB, spill 0.07 -> 0.00 GB, read 5.57 -> 5.56 GB, longest task 41 -> 14 s, peak JVM execution memory of a task 3729 -> 504 MB; at 6 GB of input CPU 9397 -> 7872 s, shuffle 48.38 -> 36.82 GB, spill 3.32 -> 0.70 GB, read 33.23 -> 33.16 GB, longest task 585 -> 33 s, peak JVM execution memory of a task 13925 -> 2081 MB; with hot keys, at 1 GB of input CPU 1890 -> 1559 s, shuffle 7.07 -> 5.84 GB, spill 0.18 -> 0.00 GB, read 5.35 -> 5.35 GB, longest task 57 -> 12 s, peak JVM execution memory of a task 6044 -> 873 MB.

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lendspark.functions.dates import utc_day
 from lendspark.operators import matrix as M
-from lendspark.operators.transactions import DEFAULT_AS_OF, FEATURE_COLUMNS, transaction_features
+from lendspark.operators.transactions import DEFAULT_AS_OF, FEATURE_COLUMNS, together_by_client, transaction_features
 from lendspark.plans._common import load
 from lendspark.session import output_dir
 from lendspark.sources.files import path_exists
@@ -48,10 +48,22 @@ def apply_first_load(spark: SparkSession, base: str, rows: DataFrame, as_of=DEFA
     landed = f"{base}/store/load=0"
     rows.select(*FEATURE_COLUMNS, "recu_le").write.mode("overwrite").parquet(landed)
     new = spark.read.parquet(landed)
-    transaction_features(new, as_of).write.mode("overwrite").parquet(f"{base}/updates/load=0")
+    # No feature row comes from rows without a client; left out here, both groupings below share one shuffle.
+    known = together_by_client(new.where(F.col("client_id").isNotNull()))
+    transaction_features(known, as_of).write.mode("overwrite").parquet(f"{base}/updates/load=0")
     new.agg(F.lit(0).alias("number"), _arrived()).write.mode("append").parquet(f"{base}/applied")
 
 
+def history_of(touched: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored transactions of the clients in ``touched``, which has one row per client.
+
+    Only the clients are held in memory, as a hash table: their transactions
+    stream past it unsorted, and those of a very large client are then split.
+    """
+    found = stored.join(touched.select("client_id").hint("shuffle_hash"), "client_id", "left_semi")
+    return together_by_client(found)
+
+
 def apply_loads(spark: SparkSession, base: str, rows: DataFrame, first: int, last: int, as_of=DEFAULT_AS_OF) -> None:
     """Land the rows of the loads ``first`` to ``last`` (column ``load``) and refresh the clients that they touched.
 
@@ -70,8 +82,7 @@ def apply_loads(spark: SparkSession, base: str, rows: DataFrame, first: int, las
     stored = spark.read.parquet(f"{base}/store").where(F.col("load") <= last)
     new = stored.where(F.col("load") >= first)
     touched = new.groupBy("client_id").agg(F.max("load").alias("load"))
-    history = stored.join(touched.select("client_id"), "client_id", "left_semi")
-    save(transaction_features(history, as_of).join(touched, "client_id"), "updates")
+    save(transaction_features(history_of(touched, stored), as_of).join(touched, "client_id"), "updates")
     new.groupBy(F.col("load").alias("number")).agg(_arrived()).write.mode("append").parquet(f"{base}/applied")
 
 

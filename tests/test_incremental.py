@@ -3,9 +3,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from lendspark.operators.matrix import build_feature_matrix
-from lendspark.plans.incremental import UPSERT_COLUMNS, last_applied, upsert_client_features
+from lendspark.plans.incremental import UPSERT_COLUMNS, history_of, last_applied, upsert_client_features
 from lendspark.session import output_dir
 from lendspark.sources.schemas import TABLES
 from lendspark.sources.tables import read_table
@@ -43,7 +44,7 @@ def test_later_arrivals_end_equal_to_a_rebuild(spark, tmp_path, days_per_load):
         return {r[0]: r for r in rows}, last_applied(spark, output_dir(spark, root, "client_features"))[0]
 
     _add(spark, root, "momo_tx", [_tx(1, "a", dt.datetime(2024, 5, 21)), _tx(2, "b", None), _tx(3, "a", at),
-                                  _tx(4, "b", at + dt.timedelta(days=2))])
+                                  _tx(4, "b", at + dt.timedelta(days=2)), _tx(7, None, dt.datetime(2024, 5, 21)), _tx(8, None, at)])
     first, loads = check()
     assert first["a"][1] == 2 and first["c"][1] == 0
     assert check() == (first, loads)  # nothing new: nothing is applied
@@ -61,6 +62,18 @@ def test_later_arrivals_end_equal_to_a_rebuild(spark, tmp_path, days_per_load):
     assert third["d"][-1] == third["b"][-1] == 0 and same == more
 
 
+def test_the_history_of_touched_clients_is_not_sorted(spark):
+    rows = [_tx(i, "a" if i % 2 else "b", None, float(i)) for i in range(200)] + [_tx(200, "c", None), _tx(201, None, None)]
+    stored = spark.createDataFrame([tuple(r.get(f) for f in TABLES["momo_tx"].fieldNames()) for r in [*rows, rows[1]]], TABLES["momo_tx"])
+    touched = spark.createDataFrame([("a", 1), ("c", 2), (None, 2), ("new", 2)], "client_id string, load int")
+    history = history_of(touched, stored)
+    plan = history._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+    assert sorted(r["tx_id"] for r in history.collect()) == sorted(r["tx_id"] for r in [*rows, rows[1]] if r["client_id"] in ("a", "c"))
+    # The rows of one large client lie in several partitions.
+    assert history.where("client_id = 'a'").select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_a_long_backlog_takes_no_jobs_per_day(spark, tmp_path):
     def jobs(days):
         root, group = f"{tmp_path}/{days}", f"backlog-{days}"
